@@ -94,14 +94,7 @@ class PairTable:
     def _read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
-            chunks = []
-            buffer = self.spark.sparkContext._gateway.new_array(self.spark.sparkContext._jvm.byte, 65536)
-            while True:
-                count = stream.read(buffer)
-                if count is None or count < 0:
-                    break
-                chunks.append(bytes(buffer)[:count])
-            return b"".join(chunks).decode("utf-8")
+            return str(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
 
@@ -210,6 +203,14 @@ class PairTable:
         out.write.parquet(f"{folder}/data")
         return folder
 
+    def import_table(self, table: DataFrame) -> str:
+        """Store an existing pair table (for example one kept by another
+        system) as the first snapshot. Its origin is unknown, so a later
+        backfill marks itself done instead of counting history again."""
+        if self.exists():
+            raise ValueError(f"a pair table already exists at {self.root}")
+        return self.write_snapshot(table, self.state())
+
     def ensure(self) -> bool:
         """Create an empty table when none exists; never touch an existing
         one. Returns True when it created the table."""
