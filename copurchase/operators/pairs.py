@@ -45,7 +45,7 @@ def baskets(lines: DataFrame) -> DataFrame:
     return valid_lines(lines).groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
 
 
-def _explode_pairs(dated: DataFrame, bulk_basket: int = BULK_BASKET) -> DataFrame:
+def explode_pairs(dated: DataFrame, bulk_basket: int = BULK_BASKET) -> DataFrame:
     """``(order_id, ordered_at, products)`` to one row per ordered pair."""
     first = dated.where(F.size("products") >= 2).select(
         "order_id", "ordered_at", "products", F.explode("products").alias("product_id")
@@ -63,7 +63,7 @@ def basket_pairs(lines: DataFrame) -> DataFrame:
     """Every ordered pair of distinct products per order, both directions:
     ``order_id, product_id, other_id``. Headers are not consulted."""
     dated = baskets(lines).withColumn("ordered_at", F.lit(None).cast("timestamp_ntz"))
-    return _explode_pairs(dated).select("order_id", "product_id", "other_id")
+    return explode_pairs(dated).select("order_id", "product_id", "other_id")
 
 
 def aggregate_pairs(pairs: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def build_pairs(lines: DataFrame, headers: DataFrame, start: int | None = None,
     scoped_lines = order_range(lines, start, end)
     scoped_headers = order_range(headers, start, end)
     dated = baskets(scoped_lines).join(dated_headers(scoped_headers), "order_id")
-    return aggregate_pairs(_explode_pairs(dated, bulk_basket)).select(*PAIR_COLUMNS)
+    return aggregate_pairs(explode_pairs(dated, bulk_basket)).select(*PAIR_COLUMNS)
 
 
 def merge_pairs(*tables: DataFrame) -> DataFrame:

@@ -116,3 +116,56 @@ recs AS (
     UNION ALL
     SELECT *, 'stock_fallback' AS source FROM live
 )"""
+
+# Valid diagnostic events, one per distinct line text (smallest line id and
+# its host): complete JSON objects with a string ts (ISO-8601 with offset)
+# and a string event.
+LOG_EVENTS_CTE = r"""first_lines AS (
+    SELECT line, MIN(line_id) AS line_id FROM debug_log GROUP BY line
+),
+candidates AS (
+    SELECT f.line_id, l.host, f.line FROM first_lines f JOIN debug_log l ON l.line_id = f.line_id
+    WHERE json_valid(f.line) AND json_type(f.line) = 'OBJECT'
+      AND json_type(f.line, '$.ts') = 'VARCHAR' AND json_type(f.line, '$.event') = 'VARCHAR'
+),
+events AS (
+    SELECT line_id, host, TRY_CAST(json_extract_string(line, '$.ts') AS TIMESTAMPTZ) AS ts,
+           json_extract_string(line, '$.event') AS event,
+           TRY_CAST(json_extract_string(line, '$.products_id') AS BIGINT) AS product_id,
+           TRY_CAST(json_extract_string(line, '$.orders_id') AS BIGINT) AS order_id,
+           json_extract_string(line, '$.source') AS source,
+           json_extract_string(line, '$.ranking') AS ranking,
+           TRY_CAST(json_extract_string(line, '$.rows') AS BIGINT) AS rows,
+           TRY_CAST(json_extract_string(line, '$.ms') AS DOUBLE) AS ms
+    FROM candidates
+    WHERE regexp_matches(json_extract_string(line, '$.ts'),
+                         '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$')
+      AND TRY_CAST(json_extract_string(line, '$.ts') AS TIMESTAMPTZ) IS NOT NULL
+)"""
+
+# Valid captured lines at their first arrival (one per line id).
+FEED_LINES_CTE = """deliveries AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY orders_products_id ORDER BY received_at, event_id) AS arrival
+    FROM line_feed
+    WHERE orders_id >= 1 AND orders_products_id >= 1
+      AND TRY_CAST(regexp_extract(products_id, '^([0-9]+)', 1) AS BIGINT) >= 1
+),
+feed_lines AS (
+    SELECT orders_products_id AS line_id, orders_id AS order_id,
+           TRY_CAST(regexp_extract(products_id, '^([0-9]+)', 1) AS BIGINT) AS product_id, ordered_at, received_at
+    FROM deliveries WHERE arrival = 1
+)"""
+
+
+def feed_pairs_cte(where: str = "TRUE") -> str:
+    """``feed_pairs``: the pair table of the valid feed lines matching
+    ``where`` (needs feed_lines)."""
+    return f"""feed_products AS (
+    SELECT DISTINCT order_id, product_id, ordered_at FROM feed_lines WHERE {where}
+),
+feed_pairs AS (
+    SELECT a.product_id, b.product_id AS other_id, COUNT(DISTINCT a.order_id) AS order_count,
+           MAX(a.ordered_at) AS last_ordered_at
+    FROM feed_products a JOIN feed_products b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+    GROUP BY a.product_id, b.product_id
+)"""
