@@ -142,6 +142,14 @@ class ShopTables:
     def feed(self) -> DataFrame:
         return conform_feed(self.raw("line_feed"))
 
+    def feed_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The capture feed read as a stream (conformed), from the folder's
+        ``line_feed`` files."""
+        reader = self.spark.readStream.schema(LINE_FEED_SCHEMA).option("pathGlobFilter", "line_feed.parquet")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+        return conform_feed(reader.parquet(self.folder))
+
     def requests(self) -> DataFrame:
         return self.raw("page_requests")
 
