@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from copurchase.functions.keys import id_at_least_one, product_key_id
-from copurchase.operators.pairs import explode_pairs
+from copurchase.operators.pairs import order_pairs
 
 RECORDED = "observer_pairs_recorded"
 SKIPPED = "observer_skip_duplicate_product"
@@ -81,10 +81,9 @@ def pair_deltas(earlier: DataFrame, new: DataFrame) -> DataFrame:
     both_ways = cross.select("order_id", "ordered_at", F.col("x").alias("product_id"), F.col("y").alias("other_id")).unionByName(
         cross.select("order_id", "ordered_at", F.col("y").alias("product_id"), F.col("x").alias("other_id"))
     )
-    new_baskets = fresh.groupBy("order_id").agg(
-        F.array_sort(F.collect_set("product_id")).alias("products"), F.max("ordered_at").alias("ordered_at")
+    within = order_pairs(fresh.select("order_id", "product_id"), order_time).select(
+        "order_id", "ordered_at", "product_id", "other_id"
     )
-    within = explode_pairs(new_baskets).select("order_id", "ordered_at", "product_id", "other_id")
     return both_ways.unionByName(within).groupBy("product_id", "other_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("order_count"), F.max("ordered_at").alias("last_ordered_at")
     )

@@ -74,8 +74,9 @@ def first_lines(lines: DataFrame) -> DataFrame:
     """One row per (order, product): its first line and how many further
     distinct lines repeat the product in that order.
 
-    A single aggregation with one distinct count: Spark shuffles once on
-    (order, product) and deduplicates copies of a line inside that stage.
+    One aggregation with a distinct count, which Spark plans in two phases
+    (first on order, product and line, then on order and product), each
+    with map-side combining, so copies and hot keys are absorbed early.
     """
     return (
         valid_lines(lines)

@@ -9,9 +9,9 @@ what makes chunked backfill and streaming capture possible.
 Plan: valid lines are grouped once by order into a set of distinct products
 (map-side partial aggregation), joined with the order headers on the same
 key, exploded into ordered pairs and aggregated by pair, again with
-map-side partial aggregation. Popular products spread over many pair keys;
-very large baskets are redistributed between the two explodes so that their
-quadratic pair output is produced by many tasks instead of one.
+map-side partial aggregation. Popular products spread over many pair keys.
+Very large orders never reach a single task: they are paired by a salted
+grid self-join instead (see ``order_pairs``).
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from copurchase.operators.cleaning import dated_headers, valid_lines
 
-# Baskets with more distinct products than this are exploded in a separate,
-# redistributed branch (their pair output grows with the square of the size).
+# Orders with more lines than this are paired on the grid path (their pair
+# output grows with the square of their size); also the grid's cell size.
 BULK_BASKET = 500
 
 PAIR_COLUMNS = ["product_id", "other_id", "order_count", "last_ordered_at"]
@@ -41,29 +41,85 @@ def order_range(df: DataFrame, start: int | None, end: int | None, column: str =
 
 
 def baskets(lines: DataFrame) -> DataFrame:
-    """One row per order with its distinct valid products: ``order_id, products``."""
+    """One row per order with its distinct valid products: ``order_id, products``.
+    Gathers each order into one row, so use it for ordinary orders only
+    (see ``order_pairs`` for the split path)."""
     return valid_lines(lines).groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
 
 
-def explode_pairs(dated: DataFrame, bulk_basket: int = BULK_BASKET) -> DataFrame:
-    """``(order_id, ordered_at, products)`` to one row per ordered pair."""
+def explode_pairs(dated: DataFrame) -> DataFrame:
+    """``(order_id, ordered_at, products)`` to one row per ordered pair of
+    distinct products: ``order_id, ordered_at, product_id, other_id``."""
     first = dated.where(F.size("products") >= 2).select(
         "order_id", "ordered_at", "products", F.explode("products").alias("product_id")
     )
-    small = first.where(F.size("products") <= bulk_basket)
-    bulk = first.where(F.size("products") > bulk_basket).repartition("order_id", "product_id")
-    return (
-        small.unionByName(bulk)
-        .select("order_id", "ordered_at", "product_id", F.explode("products").alias("other_id"))
-        .where(F.col("product_id") != F.col("other_id"))
+    return first.select("order_id", "ordered_at", "product_id", F.explode("products").alias("other_id")).where(
+        F.col("product_id") != F.col("other_id")
+    )
+
+
+def _grid_pairs(rows: DataFrame, cell_size: int) -> DataFrame:
+    """Ordered pairs of a few very large orders without gathering any order
+    in one place: each order's products are hashed into g groups
+    (g = ceil(n / cell_size)), and cell (i, j) of the g x g grid pairs the
+    products of group i with those of group j. Each row is copied g times per
+    side, and every (order, i, j) cell is its own join key, so one huge order
+    is spread over g * g tasks."""
+    distinct = rows.select("order_id", "product_id", "ordered_at").distinct()
+    groups = distinct.groupBy("order_id").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(int(cell_size))).cast("int").alias("g")
+    )
+    placed = distinct.join(groups, "order_id").withColumn("cell", F.pmod(F.xxhash64("product_id"), F.col("g")).cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("g") - 1))
+    left = placed.select("order_id", "ordered_at", "product_id", F.col("cell").alias("i"), every.alias("j"))
+    right = placed.select(
+        F.col("order_id").alias("r_order_id"), F.col("product_id").alias("other_id"),
+        every.alias("r_i"), F.col("cell").alias("r_j"),
     )
+    joined = left.join(
+        right,
+        (F.col("order_id") == F.col("r_order_id")) & (F.col("i") == F.col("r_i")) & (F.col("j") == F.col("r_j")),
+    )
+    return joined.where(F.col("product_id") != F.col("other_id")).select("order_id", "ordered_at", "product_id", "other_id")
+
+
+def order_pairs(lines: DataFrame, headers: DataFrame | None = None, bulk_basket: int = BULK_BASKET) -> DataFrame:
+    """One row per order and ordered pair of distinct products it holds:
+    ``order_id, ordered_at, product_id, other_id``.
 
+    ``lines``: valid lines (``order_id, product_id``; copies and repeated
+    products allowed). With ``headers`` (``order_id, ordered_at``), orders
+    without a dated header are dropped and the time is attached; without,
+    the time is null.
 
-def basket_pairs(lines: DataFrame) -> DataFrame:
+    Orders with more than ``bulk_basket`` lines (a cheap map-side count)
+    take the grid path, so no order is ever gathered into one task; the
+    others are gathered into a sorted product set and exploded twice, which
+    is one shuffle of the lines. The set of bulk order ids is joined, not
+    broadcast by hand: adaptive execution broadcasts it when it is small.
+    """
+    rows = lines.select("order_id", "product_id")
+    bulk_ids = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_lines")).where(
+        F.col("n_lines") > int(bulk_basket)
+    ).select("order_id")
+    ordinary = rows.join(bulk_ids, "order_id", "left_anti").groupBy("order_id").agg(
+        F.array_sort(F.collect_set("product_id")).alias("products")
+    )
+    bulk = rows.join(bulk_ids, "order_id", "left_semi")
+    if headers is not None:
+        dated = dated_headers(headers)
+        ordinary = ordinary.join(dated, "order_id")
+        bulk = bulk.join(dated, "order_id")
+    else:
+        ordinary = ordinary.withColumn("ordered_at", F.lit(None).cast("timestamp_ntz"))
+        bulk = bulk.withColumn("ordered_at", F.lit(None).cast("timestamp_ntz"))
+    return explode_pairs(ordinary).unionByName(_grid_pairs(bulk, bulk_basket))
+
+
+def basket_pairs(lines: DataFrame, bulk_basket: int = BULK_BASKET) -> DataFrame:
     """Every ordered pair of distinct products per order, both directions:
     ``order_id, product_id, other_id``. Headers are not consulted."""
-    dated = baskets(lines).withColumn("ordered_at", F.lit(None).cast("timestamp_ntz"))
-    return explode_pairs(dated).select("order_id", "product_id", "other_id")
+    return order_pairs(valid_lines(lines), None, bulk_basket).select("order_id", "product_id", "other_id")
 
 
 def aggregate_pairs(pairs: DataFrame) -> DataFrame:
@@ -82,10 +138,9 @@ def build_pairs(lines: DataFrame, headers: DataFrame, start: int | None = None,
     ``line_id``; ``headers``: ``order_id, ordered_at``. Lines of orders
     without a dated header do not count; the catalog plays no part.
     """
-    scoped_lines = order_range(lines, start, end)
+    scoped_lines = valid_lines(order_range(lines, start, end))
     scoped_headers = order_range(headers, start, end)
-    dated = baskets(scoped_lines).join(dated_headers(scoped_headers), "order_id")
-    return aggregate_pairs(explode_pairs(dated, bulk_basket)).select(*PAIR_COLUMNS)
+    return aggregate_pairs(order_pairs(scoped_lines, scoped_headers, bulk_basket)).select(*PAIR_COLUMNS)
 
 
 def merge_pairs(*tables: DataFrame) -> DataFrame:

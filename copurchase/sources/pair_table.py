@@ -248,7 +248,7 @@ class PairTable:
 
     def live_bytes(self, state: TableState | None = None) -> int:
         state = state or self.state()
-        total = self._size(f"{state.snapshot}/data") if state.snapshot else 0
+        total = self._size(state.snapshot) if state.snapshot else 0
         return total + sum(self._size(path) for _, path in state.pending)
 
     def storage_stats(self) -> dict:
