@@ -69,7 +69,7 @@ def recommend_one(pairs: DataFrame, catalog: DataFrame, product_id: int, k: int
     table."""
     rows = sellable_pairs(pairs.where(F.col("product_id") == int(product_id)), catalog)
     ordered = rows.orderBy(*rank_keys(ranking)).limit(max(int(k), 0))
-    window = Window.orderBy(*rank_keys(ranking))
+    window = Window.partitionBy("product_id").orderBy(*rank_keys(ranking))
     return ordered.withColumn("rank", F.row_number().over(window)).select(
         "rank", "other_id", "order_count", "last_ordered_at", "image"
     )

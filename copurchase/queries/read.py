@@ -117,6 +117,30 @@ SELECT * FROM live
 """
 
 
+def live_recommend_seeded(spark: SparkSession, folder: str, k: int = 6, seed: int = 7) -> DataFrame:
+    """Requested anchors answered from history with a seeded offset into the
+    date-sorted partner list: a repeatable stand-in for a random cursor."""
+    tables = ShopTables(spark, folder)
+    return serving.live_recommend(tables.lines(), tables.headers(), tables.catalog(),
+                                  serving.anchor_ids(tables.requests()), k, seed)
+
+
+LIVE_RECOMMEND_SEEDED_SQL = f"""
+WITH {VALID_LINES_CTE}, {DATED_HEADERS_CTE}, {REQUESTED_ANCHORS_CTE},
+live_anchors AS (SELECT product_id FROM anchors), {LIVE_CTE},
+positioned AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY last_ordered_at DESC, other_id ASC) AS position,
+           COUNT(*) OVER (PARTITION BY product_id) AS n,
+           ('0x' || substr(md5('7:' || CAST(product_id AS VARCHAR)), 1, 8))::BIGINT AS h
+    FROM live_sellable
+)
+SELECT product_id, CAST(position - h % (greatest(n - 6, 0) + 1) AS INTEGER) AS rank, other_id, order_count,
+       last_ordered_at, image
+FROM positioned
+WHERE position > h % (greatest(n - 6, 0) + 1) AND position <= h % (greatest(n - 6, 0) + 1) + 6
+"""
+
+
 def _recommend(spark: SparkSession, folder: str, **options) -> DataFrame:
     tables = ShopTables(spark, folder)
     return serving.recommend(tables.stored_pairs(), tables.catalog(), serving.anchor_ids(tables.requests()),
