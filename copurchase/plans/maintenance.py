@@ -6,9 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from copurchase.operators.maintenance import purge_pairs, purged_rows
+from copurchase.operators.maintenance import prune_pairs, prune_report, purge_pairs, purged_rows
 from copurchase.operators.pairs import build_pairs, pair_stats
-from copurchase.plans.backfill import prune_table
 from copurchase.sources.pair_table import PairTable
 
 
@@ -48,10 +47,20 @@ def refresh_table(table: PairTable, lines: DataFrame, headers: DataFrame, catalo
                   start: int | None = None, end: int | None = None, max_pairs: int = 50,
                   ranking: str = "affinity") -> dict:
     """Periodic maintenance: fold newer history in, purge deleted products,
-    then prune (history is folded before pruning)."""
+    then prune, written as one new snapshot (history is folded before
+    pruning). Records the purge count and the prune totals."""
     folded = fold_history(table, lines, headers, batch_id, start, end)
-    purge = purge_table(table, catalog)
-    prune = prune_table(table, max_pairs, ranking) if max_pairs > 0 else None
+    state = table.state()
+    current = table.read(state)
+    removed = purged_rows(current, catalog).count()
+    kept = purge_pairs(current, catalog)
+    totals = prune_report(kept, max_pairs).first().asDict()
+    table.write_snapshot(prune_pairs(kept, max_pairs, ranking), state)
+    purge = {"rows_removed": int(removed)}
+    prune = {"rows_before": totals["rows_before"], "rows_after": totals["rows_after"], "max_pairs": int(max_pairs),
+             "ranking": ranking}
+    table.record("purge", purge)
+    table.record("prune", prune)
     return {"folded": folded, "purge": purge, "prune": prune}
 
 

@@ -49,26 +49,38 @@ def valid_line_stream(feed: DataFrame) -> DataFrame:
     )
 
 
-def _first_products(lines: DataFrame, watermark: str | None, suffix: str = "") -> tuple[DataFrame, DataFrame]:
-    """(unique lines, first line per product per order) of one side."""
-    if watermark:
-        timed = lines.withColumn("event_time", F.col("ordered_at").cast("timestamp")).withWatermark("event_time", watermark)
-        unique = timed.dropDuplicates(["line_id", "event_time"])
-        first = unique.dropDuplicates(["order_id", "product_id", "event_time"])
-    else:
-        unique = lines.dropDuplicates(["line_id"])
-        first = unique.dropDuplicates(["order_id", "product_id"])
-    return unique, first
+def _timed(lines: DataFrame, watermark: str | None) -> DataFrame:
+    if not watermark:
+        return lines
+    return lines.withColumn("event_time", F.col("ordered_at").cast("timestamp")).withWatermark("event_time", watermark)
+
+
+def _time_key(watermark: str | None) -> list[str]:
+    return ["event_time"] if watermark else []
+
+
+def first_products(lines: DataFrame, watermark: str | None = None) -> DataFrame:
+    """The first arriving line of each (order, product); redeliveries and
+    repeated products of an order add nothing."""
+    return _timed(lines, watermark).dropDuplicates(["order_id", "product_id", *_time_key(watermark)])
+
+
+def unique_lines(lines: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Each captured line once, whatever the number of deliveries."""
+    return _timed(lines, watermark).dropDuplicates(["line_id", *_time_key(watermark)])
 
 
 def pair_increment_stream(lines: DataFrame, watermark: str | None = None) -> DataFrame:
     """Pair increments of a valid-line stream: one row ``(order_id,
     product_id, other_id, ordered_at)`` per new ordered pair of distinct
     products sharing an order. An order of n distinct products yields
-    n(n - 1) rows in total, however its lines are split over batches."""
-    _, left = _first_products(lines, watermark)
-    _, right = _first_products(lines, watermark)
-    right = right.select(
+    n(n - 1) rows in total, however its lines are split over batches.
+
+    Each side of the self-join deduplicates on its own (watermarks are set
+    per side), so state can be evicted on both when a watermark is given;
+    with one, the order time is part of the join key."""
+    left = first_products(lines, watermark)
+    right = first_products(lines, watermark).select(
         F.col("order_id").alias("r_order_id"), F.col("product_id").alias("other_id"),
         *([F.col("event_time").alias("r_event_time")] if watermark else []),
     )
@@ -88,8 +100,9 @@ def capture_stream(lines: DataFrame, watermark: str | None = None, audit: bool =
     )
     if not audit:
         return pairs
-    unique, first = _first_products(lines, watermark)
-    return pairs.unionByName(_tagged(unique, "line")).unionByName(_tagged(first, "first"))
+    return pairs.unionByName(_tagged(unique_lines(lines, watermark), "line")).unionByName(
+        _tagged(first_products(lines, watermark), "first")
+    )
 
 
 def _tagged(frame: DataFrame, kind: str) -> DataFrame:
