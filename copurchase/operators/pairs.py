@@ -47,18 +47,27 @@ def baskets(lines: DataFrame) -> DataFrame:
     return valid_lines(lines).groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
 
 
-def explode_pairs(dated: DataFrame) -> DataFrame:
+def _only_anchors(df: DataFrame, anchors: DataFrame | None) -> DataFrame:
+    if anchors is None:
+        return df
+    return df.join(anchors.select("product_id").distinct(), "product_id", "left_semi")
+
+
+def explode_pairs(dated: DataFrame, anchors: DataFrame | None = None) -> DataFrame:
     """``(order_id, ordered_at, products)`` to one row per ordered pair of
-    distinct products: ``order_id, ordered_at, product_id, other_id``."""
+    distinct products: ``order_id, ordered_at, product_id, other_id``. With
+    ``anchors``, only pairs whose first product is an anchor (filtered
+    between the two explodes)."""
     first = dated.where(F.size("products") >= 2).select(
         "order_id", "ordered_at", "products", F.explode("products").alias("product_id")
     )
+    first = _only_anchors(first, anchors)
     return first.select("order_id", "ordered_at", "product_id", F.explode("products").alias("other_id")).where(
         F.col("product_id") != F.col("other_id")
     )
 
 
-def _grid_pairs(rows: DataFrame, cell_size: int) -> DataFrame:
+def _grid_pairs(rows: DataFrame, cell_size: int, anchors: DataFrame | None = None) -> DataFrame:
     """Ordered pairs of a few very large orders without gathering any order
     in one place: each order's products are hashed into g groups
     (g = ceil(n / cell_size)), and cell (i, j) of the g x g grid pairs the
@@ -71,7 +80,9 @@ def _grid_pairs(rows: DataFrame, cell_size: int) -> DataFrame:
     )
     placed = distinct.join(groups, "order_id").withColumn("cell", F.pmod(F.xxhash64("product_id"), F.col("g")).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("g") - 1))
-    left = placed.select("order_id", "ordered_at", "product_id", F.col("cell").alias("i"), every.alias("j"))
+    left = _only_anchors(placed, anchors).select(
+        "order_id", "ordered_at", "product_id", F.col("cell").alias("i"), every.alias("j")
+    )
     right = placed.select(
         F.col("order_id").alias("r_order_id"), F.col("product_id").alias("other_id"),
         every.alias("r_i"), F.col("cell").alias("r_j"),
@@ -83,14 +94,16 @@ def _grid_pairs(rows: DataFrame, cell_size: int) -> DataFrame:
     return joined.where(F.col("product_id") != F.col("other_id")).select("order_id", "ordered_at", "product_id", "other_id")
 
 
-def order_pairs(lines: DataFrame, headers: DataFrame | None = None, bulk_basket: int = BULK_BASKET) -> DataFrame:
+def order_pairs(lines: DataFrame, headers: DataFrame | None = None, bulk_basket: int = BULK_BASKET,
+                anchors: DataFrame | None = None) -> DataFrame:
     """One row per order and ordered pair of distinct products it holds:
     ``order_id, ordered_at, product_id, other_id``.
 
     ``lines``: valid lines (``order_id, product_id``; copies and repeated
     products allowed). With ``headers`` (``order_id, ordered_at``), orders
     without a dated header are dropped and the time is attached; without,
-    the time is null.
+    the time is null. With ``anchors`` (``product_id``), only pairs whose
+    first product is an anchor are produced.
 
     Orders with more than ``bulk_basket`` lines (a cheap map-side count)
     take the grid path, so no order is ever gathered into one task; the
@@ -113,7 +126,7 @@ def order_pairs(lines: DataFrame, headers: DataFrame | None = None, bulk_basket:
     else:
         ordinary = ordinary.withColumn("ordered_at", F.lit(None).cast("timestamp_ntz"))
         bulk = bulk.withColumn("ordered_at", F.lit(None).cast("timestamp_ntz"))
-    return explode_pairs(ordinary).unionByName(_grid_pairs(bulk, bulk_basket))
+    return explode_pairs(ordinary, anchors).unionByName(_grid_pairs(bulk, bulk_basket, anchors))
 
 
 def basket_pairs(lines: DataFrame, bulk_basket: int = BULK_BASKET) -> DataFrame:

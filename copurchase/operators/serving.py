@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from copurchase.functions.keys import product_key_id
 from copurchase.functions.ordering import normalize_ranking
-from copurchase.operators.cleaning import dated_headers, valid_lines
+from copurchase.operators.cleaning import valid_lines
+from copurchase.operators.pairs import aggregate_pairs, order_pairs
 from copurchase.operators.ranking import RANKED_COLUMNS, lookup_pairs, ranked_sellable, sellable_catalog, sellable_pairs
 
 REC_COLUMNS = RANKED_COLUMNS + ["source"]
@@ -49,20 +50,9 @@ def anchor_ids(requests: DataFrame) -> DataFrame:
 
 def history_partners(lines: DataFrame, headers: DataFrame, anchors: DataFrame) -> DataFrame:
     """Pairs (anchor, partner) from order history, computed only for the
-    orders holding an anchor: a semi join restricts the self-join on the
-    order key to those orders."""
-    dated = (
-        valid_lines(lines).select("order_id", "product_id").distinct()
-        .join(dated_headers(headers), "order_id")
-    )
-    anchor_side = dated.join(anchors.select("product_id").distinct(), "product_id", "left_semi")
-    partner_side = dated.select("order_id", F.col("product_id").alias("other_id"))
-    return (
-        anchor_side.join(partner_side, "order_id")
-        .where(F.col("product_id") != F.col("other_id"))
-        .groupBy("product_id", "other_id")
-        .agg(F.count(F.lit(1)).alias("order_count"), F.max("ordered_at").alias("last_ordered_at"))
-    )
+    anchors: the order baskets are exploded once, kept where the first
+    product is an anchor, then exploded again (no self-join of all lines)."""
+    return aggregate_pairs(order_pairs(valid_lines(lines), headers, anchors=anchors))
 
 
 def live_recommend(lines: DataFrame, headers: DataFrame, catalog: DataFrame, anchors: DataFrame, k: int = 6,

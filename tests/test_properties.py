@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from copurchase.operators import maintenance, pairs
+from copurchase.operators.cleaning import valid_lines
 from tests import golden
 
 baskets_strategy = st.lists(
@@ -80,3 +81,13 @@ def test_prune_and_purge_idempotent(spark):
     table = pairs.build_pairs(golden.lines(spark), golden.headers(spark))
     once = maintenance.prune_pairs(table, 1, "recency")
     assert golden.as_set(maintenance.prune_pairs(once, 1, "recency")) == golden.as_set(once)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(orders=baskets_strategy, bulk=st.sampled_from([2, 500]), chosen=st.sets(st.integers(1, 9), max_size=4))
+def test_anchor_restricted_pairs_match_brute_force(spark, orders, bulk, chosen):
+    lines, headers = frames(spark, orders)
+    anchors = spark.createDataFrame([(a,) for a in sorted(chosen)], "product_id long")
+    got = pairs.aggregate_pairs(pairs.order_pairs(valid_lines(lines), headers, bulk, anchors=anchors))
+    want = {row for row in brute_force(orders) if row[0] in chosen}
+    assert golden.as_set(got) == want
