@@ -31,6 +31,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from copurchase.operators.pairs import PAIR_COLUMNS, merge_pairs
 from copurchase.sources.shop import PAIRS_SCHEMA, empty_pairs
@@ -158,13 +159,18 @@ class PairTable:
         return state.snapshot is not None or bool(state.pending)
 
     # -- reading -------------------------------------------------------------
-    def read(self, state: TableState | None = None) -> DataFrame:
-        """The table as of ``state`` (default: now)."""
+    def read(self, state: TableState | None = None, product_ids=None) -> DataFrame:
+        """The table as of ``state`` (default: now). With ``product_ids`` (a
+        short list), only those anchors' rows: the filter reaches every
+        scan, and sorted snapshots let it skip most files and row groups."""
         state = state or self.state()
         parts = []
         if state.snapshot:
             parts.append(self.spark.read.schema(PAIRS_SCHEMA).parquet(f"{state.snapshot}/data"))
         parts.extend(self.spark.read.schema(PAIRS_SCHEMA).parquet(path) for _, path in state.pending)
+        if product_ids is not None:
+            wanted = [int(p) for p in product_ids]
+            parts = [part.where(F.col("product_id").isin(wanted)) for part in parts]
         if not parts:
             return empty_pairs(self.spark)
         return merge_pairs(*parts)

@@ -126,3 +126,14 @@ def test_backfill_status_states(spark):
     assert plan.backfill_status(headers.limit(0), 10).first().state == "not_started"
     assert plan.finished_through(["range-000000000001-000000000500", "range-000000000501-000000001000",
                                   "range-000000002001-000000002500"]) == 1000
+
+
+def test_read_of_a_few_anchors_is_pushed_to_every_piece(spark):
+    table = fresh(spark)
+    table.import_table(full(spark))
+    table.upsert(full(spark), "again")
+    rows = table.read(product_ids=[10])
+    assert {r.other_id for r in rows.collect()} == {20, 30, 40, 60, 70, 80}
+    assert all(r.order_count >= 2 for r in rows.collect())
+    text = rows._jdf.queryExecution().executedPlan().toString()
+    assert text.count("In(product_id, [10])") + text.count("EqualTo(product_id,10)") >= 2
