@@ -65,6 +65,33 @@ SELECT * FROM top
 """
 
 
+def history_top_affinity(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
+    """For every product, its k sellable partners most often bought with it,
+    computed from order history (no stored table): build, sellable filter,
+    per-anchor top-k in one plan."""
+    from copurchase.operators.pairs import build_pairs
+
+    tables = ShopTables(spark, folder)
+    return ranking.ranked_sellable(build_pairs(tables.lines(), tables.headers()), tables.catalog(), k, "affinity")
+
+
+def _history_top_sql() -> str:
+    from copurchase.queries.sql import HISTORY_PAIRS_CTE
+
+    return f"""
+WITH {VALID_LINES_CTE}, {DATED_HEADERS_CTE}, {HISTORY_PAIRS_CTE},
+sellable AS (
+    SELECT h.*, p.products_image AS image
+    FROM history_pairs h JOIN products p ON p.products_id = h.other_id AND p.products_status = 1
+),
+{top_k_cte("top", "sellable", AFFINITY_ORDER)}
+SELECT * FROM top
+"""
+
+
+HISTORY_TOP_AFFINITY_SQL = _history_top_sql()
+
+
 def top_recency(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
     """Every anchor's k sellable partners most recently bought with it."""
     return _top(spark, folder, "recency", k)

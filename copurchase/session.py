@@ -14,13 +14,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the library's plans are designed for: adaptive execution (runtime
-# coalescing, skew-join splitting, broadcast conversion of small stages) and
-# zone-independent timestamps.
+# coalescing, skew-join splitting, broadcast conversion of small stages),
+# zone-independent timestamps, and capture state kept in RocksDB (off the JVM
+# heap, with changelog checkpoints) since it holds every open order.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
