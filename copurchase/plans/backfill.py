@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -134,9 +135,12 @@ def prune_table(table: PairTable, max_pairs: int = 50, ranking: str = "affinity"
     """Fold pending deltas, keep each anchor's best ``max_pairs`` rows and
     write a new snapshot; records and returns the prune totals."""
     state = table.state()
-    current = table.read(state)
-    totals = prune_report(current, max_pairs).first().asDict()
-    table.write_snapshot(prune_pairs(current, max_pairs, ranking), state)
+    current = table.read(state).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        totals = prune_report(current, max_pairs).first().asDict()
+        table.write_snapshot(prune_pairs(current, max_pairs, ranking), state)
+    finally:
+        current.unpersist()
     record = {"rows_before": totals["rows_before"], "rows_after": totals["rows_after"], "max_pairs": int(max_pairs),
               "ranking": ranking}
     table.record("prune", record)

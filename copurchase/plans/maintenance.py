@@ -4,6 +4,7 @@ stay, counted as reclaimable) and records what it did."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from copurchase.operators.maintenance import prune_pairs, prune_report, purge_pairs, purged_rows
@@ -15,9 +16,12 @@ def purge_table(table: PairTable, catalog: DataFrame) -> dict:
     """Drop rows whose product or partner left the catalog (status does not
     matter); records and returns how many rows went."""
     state = table.state()
-    current = table.read(state)
-    removed = purged_rows(current, catalog).count()
-    table.write_snapshot(purge_pairs(current, catalog), state)
+    current = table.read(state).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        removed = purged_rows(current, catalog).count()
+        table.write_snapshot(purge_pairs(current, catalog), state)
+    finally:
+        current.unpersist()
     record = {"rows_removed": int(removed)}
     table.record("purge", record)
     return record
@@ -51,11 +55,14 @@ def refresh_table(table: PairTable, lines: DataFrame, headers: DataFrame, catalo
     pruning). Records the purge count and the prune totals."""
     folded = fold_history(table, lines, headers, batch_id, start, end)
     state = table.state()
-    current = table.read(state)
-    removed = purged_rows(current, catalog).count()
-    kept = purge_pairs(current, catalog)
-    totals = prune_report(kept, max_pairs).first().asDict()
-    table.write_snapshot(prune_pairs(kept, max_pairs, ranking), state)
+    current = table.read(state).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        removed = purged_rows(current, catalog).count()
+        kept = purge_pairs(current, catalog)
+        totals = prune_report(kept, max_pairs).first().asDict()
+        table.write_snapshot(prune_pairs(kept, max_pairs, ranking), state)
+    finally:
+        current.unpersist()
     purge = {"rows_removed": int(removed)}
     prune = {"rows_before": totals["rows_before"], "rows_after": totals["rows_after"], "max_pairs": int(max_pairs),
              "ranking": ranking}

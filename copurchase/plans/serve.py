@@ -25,8 +25,9 @@ def serve_recommendations(pairs: DataFrame, catalog: DataFrame, lines: DataFrame
         anchors = catalog.select("product_id").where(F.col("product_id").isNotNull()).distinct()
     ungated = recommend_ungated(pairs, catalog, anchors, lines, headers, ranking=ranking, k=k, enabled=enabled,
                                 fallback=fallback, seed=seed)
-    if audit_path:
-        ungated = ungated.persist(StorageLevel.MEMORY_AND_DISK)
+    # Persisted once: the sorted write samples its input, and the audit
+    # counts the same lists.
+    ungated = ungated.persist(StorageLevel.MEMORY_AND_DISK)
     shown = display_gate(ungated, min_display, columns)
     width = max(int(columns), 1)
     served = shown.select(
@@ -37,5 +38,5 @@ def serve_recommendations(pairs: DataFrame, catalog: DataFrame, lines: DataFrame
     served.repartitionByRange("product_id").sortWithinPartitions("product_id", "rank").write.parquet(out_path)
     if audit_path:
         write_audit(serving_audit(anchors, ungated, ranking=ranking, enabled=enabled, fallback=fallback), audit_path)
-        ungated.unpersist()
+    ungated.unpersist()
     return served.sparkSession.read.parquet(out_path)

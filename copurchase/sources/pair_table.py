@@ -30,6 +30,7 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,7 +196,9 @@ class PairTable:
         """Write ``table`` as the new full table, absorbing what ``state`` saw.
 
         Rows are range-partitioned and sorted by anchor so that reads of a
-        few anchors skip most row groups.
+        few anchors skip most files and row groups. Range partitioning
+        samples its input before the write; the input is persisted (memory,
+        spilling to disk) so that its plan runs once, not twice.
         """
         generation = self._ensure_started() if state.generation == self.generation() else state.generation
         snapshots = f"{self.root}/{generation}/snapshots"
@@ -204,9 +207,16 @@ class PairTable:
         self._fs.mkdirs(self._path(folder))
         self._write_text(f"{folder}/absorbed", "\n".join(sorted(state.applied)) + "\n")
         out = table.select(*PAIR_COLUMNS)
-        if sort:
-            out = out.repartitionByRange("product_id").sortWithinPartitions("product_id", "other_id")
-        out.write.parquet(f"{folder}/data")
+        if not sort:
+            out.write.parquet(f"{folder}/data")
+            return folder
+        staged = out.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            staged.repartitionByRange("product_id").sortWithinPartitions("product_id", "other_id").write.parquet(
+                f"{folder}/data"
+            )
+        finally:
+            staged.unpersist()
         return folder
 
     def import_table(self, table: DataFrame) -> str:
