@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copurchase.operators import capture
-from copurchase.operators.cleaning import clean_lines
 from copurchase.queries.sql import FEED_LINES_CTE, feed_pairs_cte
 from copurchase.sources.shop import ShopTables
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from copurchase.operators import ranking, serving
 from copurchase.queries.sql import (
@@ -396,15 +395,19 @@ merged AS (
     FROM (SELECT * FROM stored UNION ALL SELECT product_id, other_id, order_count, last_ordered_at FROM history_pairs)
     GROUP BY product_id, other_id
 ),
+old_sellable AS (
+    SELECT s.* FROM stored s JOIN products p ON p.products_id = s.other_id AND p.products_status = 1
+),
+new_sellable AS (
+    SELECT m.* FROM merged m JOIN products p ON p.products_id = m.other_id AND p.products_status = 1
+),
 old_ranked AS (
-    SELECT s.product_id, s.other_id,
-           ROW_NUMBER() OVER (PARTITION BY s.product_id ORDER BY {AFFINITY_ORDER.replace('order_count', 's.order_count').replace('last_ordered_at', 's.last_ordered_at').replace('other_id', 's.other_id')}) AS rank
-    FROM stored s JOIN products p ON p.products_id = s.other_id AND p.products_status = 1
+    SELECT product_id, other_id, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY {AFFINITY_ORDER}) AS rank
+    FROM old_sellable
 ),
 new_ranked AS (
-    SELECT m.product_id, m.other_id,
-           ROW_NUMBER() OVER (PARTITION BY m.product_id ORDER BY {AFFINITY_ORDER.replace('order_count', 'm.order_count').replace('last_ordered_at', 'm.last_ordered_at').replace('other_id', 'm.other_id')}) AS rank
-    FROM merged m JOIN products p ON p.products_id = m.other_id AND p.products_status = 1
+    SELECT product_id, other_id, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY {AFFINITY_ORDER}) AS rank
+    FROM new_sellable
 ),
 old_lists AS (SELECT product_id, list(other_id ORDER BY rank) AS ids FROM old_ranked WHERE rank <= 6 GROUP BY product_id),
 new_lists AS (SELECT product_id, list(other_id ORDER BY rank) AS ids FROM new_ranked WHERE rank <= 6 GROUP BY product_id)
