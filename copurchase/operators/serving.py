@@ -101,7 +101,7 @@ def recommend_ungated(pairs: DataFrame | None, catalog: DataFrame, anchors: Data
     stored = stored.withColumn("source", F.lit(SOURCE_PAIR_TABLE))
     if not fallback:
         return stored
-    covered = sellable_pairs(lookup_pairs(pairs, anchors), catalog).select("product_id")
+    covered = sellable_pairs(lookup_pairs(pairs, anchors), catalog).select("product_id").distinct()
     uncovered = anchors.select("product_id").distinct().join(covered, "product_id", "left_anti")
     live = live_recommend(lines, headers, catalog, uncovered, k, live_seed).withColumn("source", F.lit(SOURCE_FALLBACK))
     return stored.unionByName(live)
@@ -254,7 +254,7 @@ def uncovered_products(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Sellable products with no sellable partner in the pair table, with
     their number of stored rows (0 when none)."""
     sellable_ids = catalog.where(F.col("status") == 1).select("product_id").distinct()
-    covered = sellable_pairs(pairs, catalog).select("product_id")
+    covered = sellable_pairs(pairs, catalog).select("product_id").distinct()
     counts = pairs.groupBy("product_id").agg(F.count(F.lit(1)).cast("bigint").alias("stored_pairs"))
     return (
         sellable_ids.join(covered, "product_id", "left_anti")

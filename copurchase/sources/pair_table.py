@@ -142,19 +142,29 @@ class PairTable:
                 found[batch] = attempt
         return found
 
-    def state(self) -> TableState:
-        generation = self.generation()
+    def _latest_snapshot(self, generation: str) -> tuple[str | None, frozenset]:
+        """The newest committed snapshot of a generation and what it absorbed."""
         snapshots = f"{self._gen(generation)}/snapshots"
-        snapshot, absorbed = None, frozenset()
         for name in reversed(self._children(snapshots)):
             folder = f"{snapshots}/{name}"
             if self._exists(f"{folder}/data/{SUCCESS}") and self._exists(f"{folder}/absorbed"):
-                snapshot = folder
-                absorbed = frozenset(b for b in self._read_text(f"{folder}/absorbed").splitlines() if b)
-                break
+                return folder, frozenset(b for b in self._read_text(f"{folder}/absorbed").splitlines() if b)
+        return None, frozenset()
+
+    def state(self) -> TableState:
+        generation = self.generation()
+        snapshot, absorbed = self._latest_snapshot(generation)
         pending = tuple(sorted((b, p) for b, p in self.committed_batches(generation).items() if b not in absorbed))
         return TableState(generation, snapshot, absorbed, pending)
 
+    def applied(self, batch_id: str) -> bool:
+        """Whether a batch id is committed or absorbed, checking only that
+        batch's folder and the newest snapshot (not every delta)."""
+        generation = self.generation()
+        if self._committed_attempt(f"{self._gen(generation)}/deltas/{batch_id}"):
+            return True
+        return batch_id in self._latest_snapshot(generation)[1]
+
     def exists(self) -> bool:
         state = self.state()
         return state.snapshot is not None or bool(state.pending)
@@ -186,7 +196,7 @@ class PairTable:
         """
         _check_batch_id(batch_id)
         self._ensure_started()
-        if batch_id in self.state().applied:
+        if self.applied(batch_id):
             return False
         folder = f"{self._gen()}/deltas/{batch_id}/{_attempt()}"
         delta.select(*PAIR_COLUMNS).write.parquet(folder)
