@@ -156,16 +156,21 @@ def build_pairs(lines: DataFrame, headers: DataFrame, start: int | None = None,
     return aggregate_pairs(order_pairs(scoped_lines, scoped_headers, bulk_basket)).select(*PAIR_COLUMNS)
 
 
+def fold_pairs(pairs: DataFrame) -> DataFrame:
+    """One row per pair of a table that may hold a pair several times (pieces
+    built from disjoint orders): counts add up, the later time wins."""
+    return pairs.groupBy("product_id", "other_id").agg(
+        F.sum("order_count").cast("bigint").alias("order_count"), F.max("last_ordered_at").alias("last_ordered_at")
+    )
+
+
 def merge_pairs(*tables: DataFrame) -> DataFrame:
     """Fold pair tables built from disjoint orders: counts add up, the later
     time wins. Associative and commutative; an empty table is neutral."""
     tables = [t.select(*PAIR_COLUMNS) for t in tables if t is not None]
     if len(tables) == 1:
         return tables[0]
-    unioned = reduce(DataFrame.unionByName, tables)
-    return unioned.groupBy("product_id", "other_id").agg(
-        F.sum("order_count").cast("bigint").alias("order_count"), F.max("last_ordered_at").alias("last_ordered_at")
-    )
+    return fold_pairs(reduce(DataFrame.unionByName, tables))
 
 
 def basket_size_profile(lines: DataFrame) -> DataFrame:

@@ -29,12 +29,13 @@ import datetime as _dt
 import json
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copurchase.operators.pairs import PAIR_COLUMNS, merge_pairs
+from copurchase.operators.pairs import PAIR_COLUMNS, fold_pairs
 from copurchase.sources.shop import PAIRS_SCHEMA, empty_pairs
 
 SUCCESS = "_SUCCESS"
@@ -178,13 +179,18 @@ class PairTable:
         parts = []
         if state.snapshot:
             parts.append(self.spark.read.schema(PAIRS_SCHEMA).parquet(f"{state.snapshot}/data"))
-        parts.extend(self.spark.read.schema(PAIRS_SCHEMA).parquet(path) for _, path in state.pending)
+        if state.pending:
+            # all pending deltas in one scan, however many micro-batches wrote them
+            parts.append(self.spark.read.schema(PAIRS_SCHEMA).parquet(*[path for _, path in state.pending]))
         if product_ids is not None:
             wanted = [int(p) for p in product_ids]
             parts = [part.where(F.col("product_id").isin(wanted)) for part in parts]
         if not parts:
             return empty_pairs(self.spark)
-        return merge_pairs(*parts)
+        pieces = (1 if state.snapshot else 0) + len(state.pending)
+        if pieces == 1:
+            return parts[0]
+        return fold_pairs(reduce(DataFrame.unionByName, parts))
 
     # -- writing -------------------------------------------------------------
     def upsert(self, delta: DataFrame, batch_id: str) -> bool:
