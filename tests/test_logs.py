@@ -63,3 +63,51 @@ def test_approximate_distinct_counts_within_five_percent(spark, sf001):
     assert abs(stats.products_covered_approx - exact_stats.products_covered) <= 0.05 * exact_stats.products_covered
     empty = pairs.approx_pair_stats(tables.stored_pairs().limit(0)).first()
     assert (empty.pair_rows, empty.products_covered_approx) == (0, 0)
+
+
+def events_frame(spark, rows):
+    schema = ("line_id long, host string, ts timestamp, event string, product_id long, order_id long, "
+              "source string, ranking string, rows long, ms double")
+    return spark.createDataFrame(rows, schema)
+
+
+def test_latency_sketch_on_built_rows_with_odd_values(spark):
+    import datetime as dt
+    import random
+
+    generator = random.Random(11)
+    when = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    rows, values = [], {"pair_table": [], "stock_fallback": []}
+    for i in range(3000):
+        source = "pair_table" if i % 3 else "stock_fallback"
+        ms = round(generator.lognormvariate(-1.0, 1.6), 3)
+        if i % 97 == 0:
+            ms = 0.0
+        if i % 389 == 0:
+            ms = 12000.0
+        rows.append((i, "web-1", when, "render", i % 50, None, source, "Affinity", 3, ms))
+        values[source].append(ms)
+    rows.append((9001, "web-1", when, "render", 1, None, "pair_table", None, 0, None))
+    rows.append((9002, "web-1", when, "observer_pairs_recorded", 1, 5, None, None, None, 1.0))
+    approx = {r.source: r for r in logs.render_latency_percentiles(events_frame(spark, rows)).collect()}
+    for source, exact in values.items():
+        assert approx[source].renders == len(exact)
+        for q, name in [(0.5, "p50_ms"), (0.95, "p95_ms"), (0.99, "p99_ms")]:
+            want = nearest_rank(exact, q)
+            assert abs(approx[source][name] - want) <= 0.05 * abs(want) + 1e-12, (source, name, want)
+
+
+def test_daily_distinct_estimate_on_built_rows(spark):
+    import datetime as dt
+
+    rows = []
+    for day in range(3):
+        when = dt.datetime(2026, 5, 1 + day, 23, 59, tzinfo=dt.timezone.utc)
+        for i in range(2000 * (day + 1)):
+            rows.append((len(rows), "h", when, "render", i % (700 * (day + 1)), None, "pair_table", None, 1, 1.0))
+        rows.append((len(rows), "h", when, "render", None, None, "pair_table", None, 1, 1.0))
+    got = {r.day.day: (r.renders, r.products_approx) for r in logs.approx_daily_rendered_products(events_frame(spark, rows)).collect()}
+    for day in range(3):
+        renders, estimate = got[1 + day]
+        assert renders == 2000 * (day + 1)
+        assert abs(estimate - 700 * (day + 1)) <= 0.05 * 700 * (day + 1)
