@@ -84,7 +84,7 @@ def live_recommend(lines: DataFrame, headers: DataFrame, catalog: DataFrame, anc
     return ranked.select(*RANKED_COLUMNS)
 
 
-def recommend_ungated(pairs: DataFrame | None, catalog: DataFrame, anchors: DataFrame, lines: DataFrame | None = None,
+def recommend_ungated(pairs: DataFrame | None, catalog: DataFrame, anchors: DataFrame | None, lines: DataFrame | None = None,
                       headers: DataFrame | None = None, *, ranking: str = "affinity", k: int = 6, enabled: bool = True,
                       fallback: bool = True, seed: int = 0, live_seed: int | None = None) -> DataFrame:
     """Ranked lists for ``anchors`` before the display gate, with ``source``.
@@ -94,7 +94,12 @@ def recommend_ungated(pairs: DataFrame | None, catalog: DataFrame, anchors: Data
     (``stock_fallback``) when ``fallback`` is on. Sources never mix within a
     list and short lists are not topped up. Disabled: every anchor is
     answered from history (``disabled``) and the pair table is not read.
+    Without ``anchors``, the pair table's own anchors are answered.
     """
+    if anchors is None:
+        if pairs is None:
+            raise ValueError("give anchors, or a pair table whose anchors are answered")
+        anchors = pairs.select("product_id").distinct()
     if not enabled:
         return live_recommend(lines, headers, catalog, anchors, k, live_seed).withColumn("source", F.lit(SOURCE_DISABLED))
     stored = ranked_sellable(lookup_pairs(pairs, anchors), catalog, k, normalize_ranking(ranking), seed)
