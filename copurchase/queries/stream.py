@@ -60,10 +60,9 @@ def cutover_handoff(spark: SparkSession, folder: str, cutover: int | None = None
     if cutover is None:
         first = tables.feed().where(F.col("order_id") >= 1).agg(F.min("order_id").alias("m")).first()["m"]
         cutover = int(first) - 1 if first is not None else backfill_plan.max_order_id(tables.headers())
-    table.set_meta("cutover", str(cutover))
+    table.pin_cutover(cutover)
     backfill_plan.backfill(table, tables.lines(), tables.headers(), max_pairs=0, cutover=cutover)
-    later = tables.feed_stream().where(F.col("order_id") > F.lit(int(table.meta("cutover"))))
-    maintain_pairs(later, table, name="capture").awaitTermination()
+    maintain_pairs(tables.feed_stream(), table, name="capture").awaitTermination()
     return table.read()
 
 

@@ -264,6 +264,13 @@ class PairTable:
         if not self._exists(path):
             self._write_text(path, value)
 
+    def pin_cutover(self, order_id: int) -> int:
+        """Pin the order id splitting backfill (ids up to it) from capture
+        (ids above it). Pin it before either side starts; the first pin wins.
+        Returns the pinned value."""
+        self.set_meta("cutover", str(int(order_id)))
+        return int(self.meta("cutover"))
+
     def record(self, kind: str, values: dict) -> None:
         """Append one JSON report line under ``reports/<kind>/``."""
         self._ensure_started()

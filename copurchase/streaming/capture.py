@@ -143,10 +143,15 @@ def maintain_pairs(feed: DataFrame, table: PairTable, *, name: str = "capture",
                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery | None:
     """Start the capture query that keeps ``table`` current from ``feed`` (a
     streaming DataFrame in the ``conform_feed`` shape). Does nothing when
-    disabled; never prunes. The checkpoint defaults to the table's own
+    disabled; never prunes. When the table has a pinned cutover (see
+    ``PairTable.pin_cutover``), only orders above it are captured, since the
+    backfill counts the rest. The checkpoint defaults to the table's own
     folder for ``name``, so a restart resumes where it stopped."""
     if not enabled:
         return None
+    cutover = table.meta("cutover")
+    if cutover is not None:
+        feed = feed.where(F.col("order_id") > F.lit(int(cutover)))
     rows = capture_stream(valid_line_stream(feed), watermark, audit=bool(audit_path))
     writer = (
         rows.writeStream.outputMode("append")

@@ -99,3 +99,15 @@ def test_watermark_drops_late_lines_only(spark):
     assert not any({a, b} == {10, 40} for a, b, _, _ in got)
     assert (10, 80, 1, golden.day(3)) in got
     assert (60, 90, 1, golden.day(6)) in got
+
+
+def test_capture_after_pinned_cutover_counts_no_order_twice(spark):
+    from copurchase.plans import backfill
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = PairTable(spark, f"{root}/table")
+    assert table.pin_cutover(500) == 500
+    backfill.backfill(table, golden.lines(spark), golden.headers(spark), max_pairs=0)
+    land(golden.feed(spark), f"{root}/landing", 1)
+    run(spark, f"{root}/landing", table)
+    assert golden.as_set(table.read()) == golden.expected_pairs()
