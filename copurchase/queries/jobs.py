@@ -162,6 +162,23 @@ def storage_stats(spark: SparkSession, folder: str, max_pairs: int = 50) -> Data
     )
 
 
+def maintenance_history(spark: SparkSession, folder: str, max_pairs: int = 50) -> DataFrame:
+    """The records a stored table keeps for its status page, after a purge,
+    a prune and a compaction of the shop's pair_store: kind, time and the
+    figures of each job (rows before and after, limit, rows removed, bytes
+    after and reclaimed)."""
+    tables = ShopTables(spark, folder)
+    table = _stored_table(spark, "history", tables)
+    maintenance_plan.purge_table(table, tables.catalog())
+    backfill_plan.prune_table(table, max_pairs)
+    maintenance_plan.compact_table(table)
+    return table.history().select(
+        "kind", "ts",
+        *[F.col(c).cast("bigint").alias(c) for c in
+          ("rows_before", "rows_after", "max_pairs", "rows_removed", "bytes_after", "bytes_reclaimed")],
+    )
+
+
 def purge_deleted_products(spark: SparkSession, folder: str) -> DataFrame:
     """Stored table after removing pairs with an end missing from the catalog."""
     tables = ShopTables(spark, folder)

@@ -280,8 +280,19 @@ class PairTable:
         self._write_text(f"{folder}/{_now_compact()}-{uuid.uuid4().hex[:8]}.json", json.dumps(row) + "\n")
 
     def reports(self, kind: str) -> DataFrame:
+        """The records of one kind of job (``prune``, ``purge``, ``compact``)."""
         return self.spark.read.json(f"{self._gen()}/reports/{kind}")
 
+    def history(self) -> DataFrame:
+        """Every job record of the current generation, oldest first, with its
+        kind; fields a kind does not record are null."""
+        kinds = [k for k in self._children(f"{self._gen()}/reports") if not k.startswith((".", "_"))]
+        frames = [self.reports(kind).withColumn("kind", F.lit(kind)) for kind in kinds]
+        if not frames:
+            return self.spark.createDataFrame([], "kind string, ts string")
+        merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+        return merged.withColumn("ts", F.to_timestamp("ts")).orderBy("ts", "kind")
+
     def checkpoint(self, name: str) -> str:
         return f"{self._gen()}/checkpoints/{name}"
 

@@ -137,3 +137,15 @@ def test_read_of_a_few_anchors_is_pushed_to_every_piece(spark):
     assert all(r.order_count >= 2 for r in rows.collect())
     text = rows._jdf.queryExecution().executedPlan().toString()
     assert text.count("In(product_id, [10])") + text.count("EqualTo(product_id,10)") >= 2
+
+
+def test_history_lists_each_job_record(spark):
+    table = fresh(spark)
+    table.import_table(full(spark))
+    jobs.purge_table(table, golden.catalog(spark))
+    plan.prune_table(table, 2)
+    jobs.compact_table(table)
+    rows = table.history().collect()
+    assert [r.kind for r in rows] == ["purge", "prune", "compact"]
+    assert rows[0].rows_removed == 2 and (rows[1].rows_before, rows[1].rows_after) == (14, 11)
+    assert rows[2].bytes_after > 0 and rows[2].bytes_reclaimed >= 0
