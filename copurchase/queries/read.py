@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from copurchase.operators import ranking, serving
+from copurchase.operators.pairs import build_pairs, merge_pairs
 from copurchase.queries.sql import (
     AFFINITY_ORDER,
     DATED_HEADERS_CTE,
+    HISTORY_PAIRS_CTE,
     LIVE_CTE,
     RANDOM_ORDER,
     RECENCY_ORDER,
@@ -68,15 +70,11 @@ def history_top_affinity(spark: SparkSession, folder: str, k: int = 6) -> DataFr
     """For every product, its k sellable partners most often bought with it,
     computed from order history (no stored table): build, sellable filter,
     per-anchor top-k in one plan."""
-    from copurchase.operators.pairs import build_pairs
-
     tables = ShopTables(spark, folder)
     return ranking.ranked_sellable(build_pairs(tables.lines(), tables.headers()), tables.catalog(), k, "affinity")
 
 
 def _history_top_sql() -> str:
-    from copurchase.queries.sql import HISTORY_PAIRS_CTE
-
     return f"""
 WITH {VALID_LINES_CTE}, {DATED_HEADERS_CTE}, {HISTORY_PAIRS_CTE},
 sellable AS (
@@ -377,8 +375,6 @@ WHERE s.product_id NOT IN (SELECT product_id FROM sellable)
 
 def stale_recommendations(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
     """Anchors whose shown list changes once newer history is folded in."""
-    from copurchase.operators.pairs import build_pairs, merge_pairs
-
     tables = ShopTables(spark, folder)
     stored = tables.stored_pairs()
     merged = merge_pairs(stored, build_pairs(tables.lines(), tables.headers()))
@@ -386,8 +382,6 @@ def stale_recommendations(spark: SparkSession, folder: str, k: int = 6) -> DataF
 
 
 def _stale_sql() -> str:
-    from copurchase.queries.sql import HISTORY_PAIRS_CTE
-
     return f"""
 WITH {VALID_LINES_CTE}, {DATED_HEADERS_CTE}, {HISTORY_PAIRS_CTE}, {STORED_PAIRS_CTE},
 merged AS (
