@@ -53,10 +53,21 @@ def _validity() -> F.Column:
     )
 
 
+def parsed_log(log: DataFrame) -> DataFrame:
+    """Distinct log lines with their parsed fields (``j``), before the
+    validity split; ``typed_events`` and ``rejected_lines`` take it apart."""
+    return _parsed(log)
+
+
 def parse_debug_log(log: DataFrame) -> DataFrame:
     """Valid log lines as typed rows (one per distinct text); absent or null
     fields give null, text is kept as written."""
-    return _parsed(log).where(_validity()).select(
+    return typed_events(_parsed(log))
+
+
+def typed_events(parsed: DataFrame) -> DataFrame:
+    """The valid lines of ``parsed_log`` output as typed rows."""
+    return parsed.where(_validity()).select(
         "line_id",
         "host",
         F.try_to_timestamp(F.col("j.ts")).alias("ts"),
@@ -73,7 +84,12 @@ def parse_debug_log(log: DataFrame) -> DataFrame:
 def rejected_log_lines(log: DataFrame) -> DataFrame:
     """Lines that are not valid events (empty, truncated, malformed), kept
     with their line id for a quarantine table."""
-    return _parsed(log).where(~_validity() | _validity().isNull()).select("line_id", "host", "line")
+    return rejected_lines(_parsed(log))
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The invalid lines of ``parsed_log`` output."""
+    return parsed.where(~_validity() | _validity().isNull()).select("line_id", "host", "line")
 
 
 def renders(events: DataFrame) -> DataFrame:

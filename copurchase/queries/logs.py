@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from copurchase.operators import logs
+from copurchase.plans.ingest import ingest_debug_log
 from copurchase.queries.sql import LOG_EVENTS_CTE
 from copurchase.session import work_folder
 from copurchase.sources.shop import ShopTables
@@ -17,10 +18,8 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
 def parse_debug_log(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the raw log: typed events written as a table, invalid lines
     written with their line id to a quarantine table; returns the events."""
-    raw = ShopTables(spark, folder).debug_log()
     out = work_folder(spark, "debug-log")
-    logs.parse_debug_log(raw).write.parquet(f"{out}/events")
-    logs.rejected_log_lines(raw).write.parquet(f"{out}/quarantine")
+    ingest_debug_log(ShopTables(spark, folder).debug_log(), f"{out}/events", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/events")
 
 
