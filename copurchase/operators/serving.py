@@ -50,9 +50,15 @@ def anchor_ids(requests: DataFrame) -> DataFrame:
 
 def history_partners(lines: DataFrame, headers: DataFrame, anchors: DataFrame) -> DataFrame:
     """Pairs (anchor, partner) from order history, computed only for the
-    anchors: the order baskets are exploded once, kept where the first
-    product is an anchor, then exploded again (no self-join of all lines)."""
-    return aggregate_pairs(order_pairs(valid_lines(lines), headers, anchors=anchors))
+    anchors. Lines are first restricted to the orders that hold an anchor (a
+    semi join; an anchor filter cannot pass through the per-order gathering),
+    then the baskets are exploded once, kept where the first product is an
+    anchor, and exploded again. No self-join of all lines."""
+    valid = valid_lines(lines)
+    wanted = anchors.select("product_id").distinct()
+    anchor_orders = valid.join(wanted, "product_id", "left_semi").select("order_id").distinct()
+    scoped = valid.join(anchor_orders, "order_id", "left_semi")
+    return aggregate_pairs(order_pairs(scoped, headers, anchors=wanted))
 
 
 def live_recommend(lines: DataFrame, headers: DataFrame, catalog: DataFrame, anchors: DataFrame, k: int = 6,
