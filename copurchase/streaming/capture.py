@@ -5,10 +5,10 @@ number of micro-batches, so pairs need state: the stream keeps the distinct
 products seen per order and pairs every new product with them. The plan is
 all built-in streaming operators:
 
-1. valid lines (leading-digit product id, ids of at least 1), deduplicated
-   by line id, so redelivered events count once;
-2. the first line of each (order, product), so a repeated product adds
-   nothing;
+1. valid lines (leading-digit product id, ids of at least 1);
+2. the first line of each (order, product), so neither a redelivered event
+   nor a repeated product adds anything (the audit branch also keeps each
+   line id once, to label every captured line exactly once);
 3. a stream-stream self-join on the order key: a new product meets every
    product already in the order's state (both directions) and the other new
    products of the same batch.
@@ -40,7 +40,7 @@ EVENT_COLUMNS = ["kind", "order_id", "line_id", "product_id", "other_id", "order
 
 
 def valid_line_stream(feed: DataFrame) -> DataFrame:
-    """Valid lines of a conformed feed stream, each line id once:
+    """Valid lines of a conformed feed stream (redeliveries still included):
     ``order_id, line_id, product_id, ordered_at``."""
     product_id = product_key_id("raw_product")
     return (
