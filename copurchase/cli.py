@@ -40,6 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--out", help="output folder (serve)")
     parser.add_argument("--audit", help="audit folder for JSON lines (serve, capture)")
     parser.add_argument("--k", type=int, default=6, help="list length (serve)")
+    parser.add_argument("--seed", type=int, default=0, help="seed of the Random ranking (serve)")
     parser.add_argument("--min-display", type=int, default=1, help="shortest list shown (serve)")
     parser.add_argument("--columns", type=int, default=3, help="grid columns (serve)")
     parser.add_argument("--feed", help="landing folder of line-feed Parquet files (capture)")
@@ -89,7 +90,7 @@ def run(argv: list[str]) -> dict:
         served = serve_recommendations(table.read(), s.catalog(), s.lines(), s.headers(), args.out,
                                        ranking=args.ranking, k=args.k, min_display=args.min_display,
                                        columns=args.columns, enabled=not args.disabled,
-                                       fallback=not args.no_fallback, audit_path=args.audit)
+                                       fallback=not args.no_fallback, seed=args.seed, audit_path=args.audit)
         return {"out": args.out, "rows": served.count()}
     if args.job == "capture":
         if not args.feed:
