@@ -133,11 +133,14 @@ class PairTable:
                 return f"{folder}/{attempt}"
         return None
 
-    def committed_batches(self, generation: str | None = None) -> dict[str, str]:
-        """Committed delta batch ids and the attempt folder that holds each."""
+    def committed_batches(self, generation: str | None = None, skip: frozenset = frozenset()) -> dict[str, str]:
+        """Committed delta batch ids and the attempt folder that holds each;
+        batch ids in ``skip`` (already absorbed) are not probed."""
         deltas = f"{self._gen(generation)}/deltas"
         found = {}
         for batch in self._children(deltas):
+            if batch in skip:
+                continue
             attempt = self._committed_attempt(f"{deltas}/{batch}")
             if attempt:
                 found[batch] = attempt
@@ -155,7 +158,7 @@ class PairTable:
     def state(self) -> TableState:
         generation = self.generation()
         snapshot, absorbed = self._latest_snapshot(generation)
-        pending = tuple(sorted((b, p) for b, p in self.committed_batches(generation).items() if b not in absorbed))
+        pending = tuple(sorted(self.committed_batches(generation, skip=absorbed).items()))
         return TableState(generation, snapshot, absorbed, pending)
 
     def applied(self, batch_id: str) -> bool:
