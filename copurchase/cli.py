@@ -33,6 +33,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--ranking", default="Affinity", help="Affinity, Recency or Random")
     parser.add_argument("--chunk-orders", type=int, default=500, help="order ids per backfill chunk")
     parser.add_argument("--max-chunks", type=int, help="chunks this backfill run may finish")
+    parser.add_argument("--chunks-per-job", type=int,
+                        help="chunks one Spark job covers (a restart point); default: the whole run in one job")
     parser.add_argument("--cutover", type=int, help="highest order id the backfill counts")
     parser.add_argument("--batch-id", help="batch id for refresh (the newer history's delta)")
     parser.add_argument("--start", type=int, help="first order id of newer history (refresh)")
@@ -64,8 +66,8 @@ def run(argv: list[str]) -> dict:
     if args.job == "seed":
         s = need_shop()
         return backfill_plan.backfill(table, s.lines(), s.headers(), chunk_orders=args.chunk_orders,
-                                      max_chunks=args.max_chunks, max_pairs=args.max_pairs, ranking=args.ranking,
-                                      cutover=args.cutover)
+                                      max_chunks=args.max_chunks, chunks_per_job=args.chunks_per_job,
+                                      max_pairs=args.max_pairs, ranking=args.ranking, cutover=args.cutover)
     if args.job == "rebuild":
         s = need_shop()
         return backfill_plan.rebuild(table, s.lines(), s.headers(), max_pairs=args.max_pairs, ranking=args.ranking,

@@ -128,7 +128,7 @@ def display_gate(recs: DataFrame, min_display: int = 1, columns: int = 3) -> Dat
     return sized.where(F.col("_n") >= min_display).drop("_n")
 
 
-def recommend(pairs: DataFrame | None, catalog: DataFrame, anchors: DataFrame, lines: DataFrame | None = None,
+def recommend(pairs: DataFrame | None, catalog: DataFrame, anchors: DataFrame | None, lines: DataFrame | None = None,
               headers: DataFrame | None = None, *, ranking: str = "affinity", k: int = 6, min_display: int = 1,
               columns: int = 3, enabled: bool = True, fallback: bool = True, seed: int = 0,
               live_seed: int | None = None) -> DataFrame:
