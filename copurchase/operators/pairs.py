@@ -50,7 +50,13 @@ def baskets(lines: DataFrame) -> DataFrame:
 def _only_anchors(df: DataFrame, anchors: DataFrame | None) -> DataFrame:
     if anchors is None:
         return df
-    return df.join(anchors.select("product_id").distinct(), "product_id", "left_semi")
+    return df.join(anchors.select("product_id"), "product_id", "left_semi")
+
+
+def _only_partners(df: DataFrame, partners: DataFrame | None) -> DataFrame:
+    if partners is None:
+        return df
+    return df.join(partners.select("other_id"), "other_id", "left_semi")
 
 
 def explode_pairs(dated: DataFrame, anchors: DataFrame | None = None) -> DataFrame:
@@ -95,7 +101,7 @@ def _grid_pairs(rows: DataFrame, cell_size: int, anchors: DataFrame | None = Non
 
 
 def order_pairs(lines: DataFrame, headers: DataFrame | None = None, bulk_basket: int = BULK_BASKET,
-                anchors: DataFrame | None = None) -> DataFrame:
+                anchors: DataFrame | None = None, partners: DataFrame | None = None) -> DataFrame:
     """One row per order and ordered pair of distinct products it holds:
     ``order_id, ordered_at, product_id, other_id``.
 
@@ -103,7 +109,8 @@ def order_pairs(lines: DataFrame, headers: DataFrame | None = None, bulk_basket:
     products allowed). With ``headers`` (``order_id, ordered_at``), orders
     without a dated header are dropped and the time is attached; without,
     the time is null. With ``anchors`` (``product_id``), only pairs whose
-    first product is an anchor are produced.
+    first product is an anchor are produced; with ``partners``
+    (``other_id``), only pairs whose second product is one of them.
 
     Orders with more than ``bulk_basket`` lines (a cheap map-side count)
     take the grid path, so no order is ever gathered into one task; the
@@ -126,7 +133,8 @@ def order_pairs(lines: DataFrame, headers: DataFrame | None = None, bulk_basket:
     else:
         ordinary = ordinary.withColumn("ordered_at", F.lit(None).cast("timestamp_ntz"))
         bulk = bulk.withColumn("ordered_at", F.lit(None).cast("timestamp_ntz"))
-    return explode_pairs(ordinary, anchors).unionByName(_grid_pairs(bulk, bulk_basket, anchors))
+    both = explode_pairs(ordinary, anchors).unionByName(_grid_pairs(bulk, bulk_basket, anchors))
+    return _only_partners(both, partners)
 
 
 def basket_pairs(lines: DataFrame, bulk_basket: int = BULK_BASKET) -> DataFrame:
@@ -144,16 +152,20 @@ def aggregate_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def build_pairs(lines: DataFrame, headers: DataFrame, start: int | None = None, end: int | None = None,
-                bulk_basket: int = BULK_BASKET) -> DataFrame:
+                bulk_basket: int = BULK_BASKET, partners: DataFrame | None = None) -> DataFrame:
     """The pair table of the orders in [start, end] (all orders by default).
 
     ``lines``: ``order_id, raw_product`` (or ``product_id``), optionally
     ``line_id``; ``headers``: ``order_id, ordered_at``. Lines of orders
-    without a dated header do not count; the catalog plays no part.
+    without a dated header do not count; the catalog plays no part, unless
+    ``partners`` (``other_id``) restricts the second product, which drops
+    the other pairs before the pair shuffle.
     """
     scoped_lines = valid_lines(order_range(lines, start, end))
     scoped_headers = order_range(headers, start, end)
-    return aggregate_pairs(order_pairs(scoped_lines, scoped_headers, bulk_basket)).select(*PAIR_COLUMNS)
+    return aggregate_pairs(order_pairs(scoped_lines, scoped_headers, bulk_basket, partners=partners)).select(
+        *PAIR_COLUMNS
+    )
 
 
 def fold_pairs(pairs: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from copurchase.functions.ordering import rank_keys
+from copurchase.operators.pairs import build_pairs
 
 RANKED_COLUMNS = ["product_id", "rank", "other_id", "order_count", "last_ordered_at", "image"]
 
@@ -40,7 +41,7 @@ def lookup_pairs(pairs: DataFrame, product_ids: DataFrame | Iterable[int]) -> Da
     """The pairs of a set of anchors: a DataFrame with ``product_id`` (semi
     join, repeats harmless) or a short Python list (pushed to the scan)."""
     if isinstance(product_ids, DataFrame):
-        return pairs.join(product_ids.select("product_id").distinct(), "product_id", "left_semi")
+        return pairs.join(product_ids.select("product_id"), "product_id", "left_semi")
     return pairs.where(F.col("product_id").isin([int(p) for p in product_ids]))
 
 
@@ -62,6 +63,16 @@ def ranked_sellable(pairs: DataFrame, catalog: DataFrame, k: int = 6, ranking: s
     return top_k(sellable_pairs(pairs, catalog), k, ranking, seed).select(*RANKED_COLUMNS)
 
 
+def ranked_from_history(lines: DataFrame, headers: DataFrame, catalog: DataFrame, k: int = 6,
+                        ranking: str = "affinity", seed: int = 0) -> DataFrame:
+    """Stored-list ranking computed straight from order history: pairs with
+    an unsellable partner are dropped before the pair aggregation, and the
+    partner's image is attached after the top-k cut (k rows per anchor)."""
+    sellable = sellable_catalog(catalog)
+    pairs = build_pairs(lines, headers, partners=sellable.select("other_id"))
+    return top_k(pairs, k, ranking, seed).join(sellable, "other_id").select(*RANKED_COLUMNS)
+
+
 def recommend_one(pairs: DataFrame, catalog: DataFrame, product_id: int, k: int = 6,
                   ranking: str = "affinity") -> DataFrame:
     """The per-page read for one anchor: filter pushed to the pair scan, then

@@ -55,7 +55,7 @@ def history_partners(lines: DataFrame, headers: DataFrame, anchors: DataFrame) -
     then the baskets are exploded once, kept where the first product is an
     anchor, and exploded again. No self-join of all lines."""
     valid = valid_lines(lines)
-    wanted = anchors.select("product_id").distinct()
+    wanted = anchors.select("product_id")
     anchor_orders = valid.join(wanted, "product_id", "left_semi").select("order_id").distinct()
     scoped = valid.join(anchor_orders, "order_id", "left_semi")
     return aggregate_pairs(order_pairs(scoped, headers, anchors=wanted))

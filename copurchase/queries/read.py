@@ -71,7 +71,7 @@ def history_top_affinity(spark: SparkSession, folder: str, k: int = 6) -> DataFr
     computed from order history (no stored table): build, sellable filter,
     per-anchor top-k in one plan."""
     tables = ShopTables(spark, folder)
-    return ranking.ranked_sellable(build_pairs(tables.lines(), tables.headers()), tables.catalog(), k, "affinity")
+    return ranking.ranked_from_history(tables.lines(), tables.headers(), tables.catalog(), k, "affinity")
 
 
 def _history_top_sql() -> str:

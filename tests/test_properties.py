@@ -91,3 +91,12 @@ def test_anchor_restricted_pairs_match_brute_force(spark, orders, bulk, chosen):
     got = pairs.aggregate_pairs(pairs.order_pairs(valid_lines(lines), headers, bulk, anchors=anchors))
     want = {row for row in brute_force(orders) if row[0] in chosen}
     assert golden.as_set(got) == want
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(orders=baskets_strategy, bulk=st.sampled_from([2, 500]), chosen=st.sets(st.integers(1, 9), max_size=5))
+def test_partner_restricted_build_matches_brute_force(spark, orders, bulk, chosen):
+    lines, headers = frames(spark, orders)
+    partners = spark.createDataFrame([(p,) for p in sorted(chosen)], "other_id long")
+    got = pairs.build_pairs(lines, headers, bulk_basket=bulk, partners=partners)
+    assert golden.as_set(got) == {row for row in brute_force(orders) if row[1] in chosen}
