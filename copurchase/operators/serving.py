@@ -48,17 +48,20 @@ def anchor_ids(requests: DataFrame) -> DataFrame:
     return request_product_ids(requests).select("product_id").distinct()
 
 
-def history_partners(lines: DataFrame, headers: DataFrame, anchors: DataFrame) -> DataFrame:
+def history_partners(lines: DataFrame, headers: DataFrame, anchors: DataFrame,
+                     partners: DataFrame | None = None) -> DataFrame:
     """Pairs (anchor, partner) from order history, computed only for the
     anchors. Lines are first restricted to the orders that hold an anchor (a
     semi join; an anchor filter cannot pass through the per-order gathering),
     then the baskets are exploded once, kept where the first product is an
-    anchor, and exploded again. No self-join of all lines."""
+    anchor, and exploded again. No self-join of all lines. With
+    ``partners`` (``other_id``), other partners are dropped before the pair
+    aggregation."""
     valid = valid_lines(lines)
     wanted = anchors.select("product_id")
     anchor_orders = valid.join(wanted, "product_id", "left_semi").select("order_id").distinct()
     scoped = valid.join(anchor_orders, "order_id", "left_semi")
-    return aggregate_pairs(order_pairs(scoped, headers, anchors=wanted))
+    return aggregate_pairs(order_pairs(scoped, headers, anchors=wanted, partners=partners))
 
 
 def live_recommend(lines: DataFrame, headers: DataFrame, catalog: DataFrame, anchors: DataFrame, k: int = 6,
@@ -71,23 +74,27 @@ def live_recommend(lines: DataFrame, headers: DataFrame, catalog: DataFrame, anc
     of MD5(``"seed:anchor"``) as an unsigned number. Without a seed the
     offset is 0 and this is a plain top-k.
     """
-    partners = history_partners(lines, headers, anchors).join(sellable_catalog(catalog), "other_id")
+    sellable = sellable_catalog(catalog)
+    partners = history_partners(lines, headers, anchors, partners=sellable.select("other_id"))
     if k <= 0:
-        return partners.limit(0).withColumn("rank", F.lit(1)).select(*RANKED_COLUMNS)
+        return partners.limit(0).withColumn("rank", F.lit(1)).withColumn("image", F.lit(None).cast("string")).select(
+            *RANKED_COLUMNS
+        )
     order = Window.partitionBy("product_id").orderBy(F.col("last_ordered_at").desc(), F.col("other_id").asc())
     if seed is None:
         ranked = partners.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        return ranked.select(*RANKED_COLUMNS)
-    h = F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(str(int(seed))), F.col("product_id").cast("string"))), 1, 8), 16, 10).cast("bigint")
-    whole = Window.partitionBy("product_id")
-    ranked = (
-        partners.withColumn("position", F.row_number().over(order))
-        .withColumn("n", F.count(F.lit(1)).over(whole))
-        .withColumn("offset", F.pmod(h, F.greatest(F.col("n") - k, F.lit(0)) + 1))
-        .where((F.col("position") > F.col("offset")) & (F.col("position") <= F.col("offset") + k))
-        .withColumn("rank", (F.col("position") - F.col("offset")).cast("int"))
-    )
-    return ranked.select(*RANKED_COLUMNS)
+    else:
+        h = F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(str(int(seed))), F.col("product_id").cast("string"))), 1, 8),
+                   16, 10).cast("bigint")
+        whole = Window.partitionBy("product_id")
+        ranked = (
+            partners.withColumn("position", F.row_number().over(order))
+            .withColumn("n", F.count(F.lit(1)).over(whole))
+            .withColumn("offset", F.pmod(h, F.greatest(F.col("n") - k, F.lit(0)) + 1))
+            .where((F.col("position") > F.col("offset")) & (F.col("position") <= F.col("offset") + k))
+            .withColumn("rank", (F.col("position") - F.col("offset")).cast("int"))
+        )
+    return ranked.join(sellable, "other_id").select(*RANKED_COLUMNS)
 
 
 def recommend_ungated(pairs: DataFrame | None, catalog: DataFrame, anchors: DataFrame | None, lines: DataFrame | None = None,
