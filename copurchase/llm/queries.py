@@ -12,12 +12,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copurchase.llm import records, simhash, token_counts
+from copurchase.llm import decontaminate, mixing, records, simhash, token_counts
 from copurchase.session import work_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 CONTEXT = 2_048
+MIX_WEIGHTS, MIX_REPEATS = [1, 2, 3], 3
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +50,13 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents: 3-word shingles, at most 2 differing bits."""
     return simhash.near_duplicates(documents(spark, folder), shingle=3, distance=2)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix of all sources takes of each document: weights 1, 2, 3 in turn, no more than three passes."""
+    return mixing.mix(documents(spark, folder), MIX_WEIGHTS, MIX_REPEATS)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold at least 0.8 of a benchmark item's 5-word shingles."""
+    return decontaminate.contaminated(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

@@ -54,7 +54,7 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordIds(definition.value)
         for batch in batches:
-            yield batch.assign(tokens=[len(encoder.ids(word.decode())) for word in batch["word"]])
+            yield batch.assign(tokens=[len(encoder[word]) // encoder.dtype.itemsize for word in batch["word"]])
 
     pieces = stored(pretoken_counts(docs).mapInPandas(encode, "word binary, n long, tokens long"), "pretokens")
     least = (pieces.agg(F.sum("n")).first()[0] or 0) * FREQUENT_SHARE

@@ -8,12 +8,13 @@ the ids of those it has seen and calls the tokenizer for new ones only.
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words kept by each worker (about 200 bytes apiece).
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
 #: Letters whose lower case and composition need no context, with at most one mark behind them.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 PROBES = ("Word", "straßen", "ÉTÉ", "año", "a")
@@ -27,29 +28,35 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         top = max(end_id, *self.tokenizer.get_vocab(with_added_tokens=True).values())
-        self.dtype = np.dtype("<u2" if top < 1 << 16 else "<u4")
+        self.code = "H" if top < 1 << 16 else "I"
+        self.dtype = np.dtype(self.code).newbyteorder("<")
         joined = self._encode(" \n".join(PROBES))
         if joined != [i for word in PROBES for i in self._encode(word)]:
             raise ValueError("this tokenizer keeps white space; its ids cannot be found word by word")
         self.direct = all(self._letters(word) == self._encode(word) for word in PROBES)
-        self.marks = {mark: self._encode(mark) if mark else [] for mark in ("", ".", ",")}
+        self.marks = {mark: array(self.code, self._encode(mark)).tobytes() for mark in ("", ".", ",")}
 
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _letters(self, word: str) -> list[int]:
         """A word of letters is one pre-token, so it can go straight to the model."""
-        piece = self.byte_level.pre_tokenize_str(word.lower())[0][0]
+        word = word.lower()
+        piece = word if word.isascii() else self.byte_level.pre_tokenize_str(word)[0][0]
         return [token.id for token in self.tokenizer.model.tokenize(piece)]
 
-    def ids(self, word: str) -> list[int]:
-        plain = PLAIN.fullmatch(word) if self.direct else None
-        return self._letters(plain[1]) + self.marks[plain[2]] if plain else self._encode(word)
-
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        packed = self[word] = np.array(self.ids(word.decode()), self.dtype).tobytes()
+        text = word.decode()
+        plain = PLAIN.fullmatch(text) if self.direct else None
+        if plain is None:
+            packed = array(self.code, self._encode(text)).tobytes()
+        elif (core := plain[1].lower()) != text:
+            packed = self[core.encode()] + self.marks[plain[2]]
+        else:
+            packed = array(self.code, self._letters(core)).tobytes()
+        self[word] = packed
         return packed
 
     def text_ids(self, text: str) -> bytes:
