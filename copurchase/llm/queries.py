@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copurchase.llm import decontaminate, mixing, records, simhash, token_counts
+from copurchase.llm import decontaminate, mixing, quality, records, simhash, token_counts, toxicity
 from copurchase.session import work_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -60,3 +60,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold at least 0.8 of a benchmark item's 5-word shingles."""
     return decontaminate.contaminated(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Posterior quality of every document, from its text, site and section."""
+    docs = documents(spark, folder)
+    model = quality.fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return quality.judge(docs, model).select("row.doc_id", "site", "section", "text_quality", "section_quality", "quality", "kept")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic; flagged from 0.3."""
+    return toxicity.toxicity(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"), threshold=0.3)
