@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copurchase.llm import decontaminate, mixing, quality, records, simhash, token_counts, toxicity
+from copurchase.llm import decontaminate, mixing, perplexity, quality, records, simhash, token_counts, toxicity
 from copurchase.session import work_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -72,3 +72,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is toxic; flagged from 0.3."""
     return toxicity.toxicity(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"), threshold=0.3)
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repeat counts of every document, and whether it passes them and its language's perplexity band."""
+    return perplexity.quality_rules(documents(spark, folder))
