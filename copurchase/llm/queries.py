@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copurchase.llm import decontaminate, mixing, perplexity, quality, records, simhash, token_counts, toxicity
+from copurchase.llm import decontaminate, mixing, perplexity, personal_data, quality, records, simhash, token_counts, toxicity
 from copurchase.session import work_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -77,3 +77,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repeat counts of every document, and whether it passes them and its language's perplexity band."""
     return perplexity.quality_rules(documents(spark, folder))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in every document."""
+    return personal_data.personal_data(documents(spark, folder))
