@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copurchase.llm import decontaminate, mixing, perplexity, personal_data, quality, records, simhash, token_counts, toxicity
+from copurchase.llm import decontaminate, mixing, perplexity, personal_data, quality, records, repeats, simhash, token_counts, toxicity
 from copurchase.session import work_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -82,3 +82,8 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of personal data in every document."""
     return personal_data.personal_data(documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that the corpus has twice."""
+    return repeats.remove_repeats(documents(spark, folder), length=400)
