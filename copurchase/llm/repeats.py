@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ from copurchase.llm.suffixes import common_prefixes, suffix_array
 MARK = 32
 #: Runs that may look alike in one shard, and bytes of a shard's suffix array.
 CROWD, SHARD = 400, 1 << 20
+#: Texts whose runs a task holds at once.
+LOT = 256
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 RUN = "text_id binary, first int, last int, place int"
 
@@ -98,10 +101,18 @@ def remove_repeats(docs: DataFrame, length: int) -> DataFrame:
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         size = mark_size(length)
+        digest = lambda data, n: hashlib.blake2b(data, digest_size=n).digest()
         for batch in batches:
-            for text_id, data in zip(batch["text_id"], batch["text"]):
-                found = runs(data, length)
-                yield pd.DataFrame({"text_id": [text_id] * len(found), "first": found[:, 0], "last": found[:, 1], "place": found[:, 2], "mark": [hashlib.blake2b(data[p : p + size], digest_size=8).digest() for p in found[:, 2]], "whole": [hashlib.blake2b(data[a : b + length] + b"%d" % (p - a), digest_size=12).digest() for a, b, p in found]})
+            for k in range(0, len(batch), LOT):
+                ids, parts, marks, wholes = [], [np.empty((0, 3), int)], [], []
+                for text_id, data in zip(batch["text_id"][k : k + LOT], batch["text"][k : k + LOT]):
+                    parts.append(found := runs(data, length))
+                    ids += [text_id] * len(found)
+                    for a, b, p in found.tolist():
+                        marks.append(digest(data[p : p + size], 8))
+                        wholes.append(digest(data[a : b + length] + b"%d" % (p - a), 12))
+                first, last, place = np.concatenate(parts).T
+                yield pd.DataFrame({"text_id": ids, "first": first, "last": last, "place": place, "mark": marks, "whole": wholes})
 
     # A text with copies is removed as a whole, and still matches others.
     marked = stored(texts.select("text_id", "text").mapInPandas(mark, f"{RUN}, mark binary, whole binary"), "runs")
@@ -115,17 +126,24 @@ def remove_repeats(docs: DataFrame, length: int) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples():
-                yield pd.DataFrame([(row.text_id, r["first"], r["last"], r["place"], r["mark"], row.text[r["first"] : r["last"] + length]) for r in row.runs], columns=["text_id", "first", "last", "place", "key", "data"])
+            for k in range(0, len(batch), LOT):
+                rows = [
+                    (row.text_id, r["first"], r["last"], r["place"], r["mark"], row.text[r["first"] : r["last"] + length])
+                    for row in batch[k : k + LOT].itertuples()
+                    for r in row.runs
+                ]
+                yield pd.DataFrame(rows, columns=["text_id", "first", "last", "place", "key", "data"])
 
     by_text = wanted.where("compared").groupBy("text_id").agg(F.collect_list(F.struct("first", "last", "place", "mark")).alias("runs"))
     open_ = stored(texts.select("text_id", "text").join(by_text, "text_id").mapInPandas(cut, f"{RUN}, key binary, data binary"), "compared")
 
     # Halve runs that look like too many others: in a half, all strings share a longer part.
-    single, width = [], 1 << (length - 1).bit_length()
-    while width > 1:
+    # Groups that are small enough stay where they lie; only the halves are written anew.
+    calm, width = [], 1 << (length - 1).bit_length()
+    while True:
         crowds = stored(open_.groupBy("key").count().where(F.col("count") > CROWD).select("key"), "crowds")
-        if crowds.isEmpty():
+        calm.append(open_.join(crowds, "key", "left_anti"))
+        if width == 1 or crowds.isEmpty():
             break
         crowded, width = open_.join(crowds, "key"), width // 2
         back = F.explode(F.expr(f"sequence((place - last) div {width}, (place - first) div {width})")).alias("part")
@@ -134,11 +152,10 @@ def remove_repeats(docs: DataFrame, length: int) -> DataFrame:
         shared = F.expr(f"substring(data, place - part * {width} - first + 1, greatest(0, {length} - {width} + 1))")
         halves = halves.select("text_id", F.col("from").alias("first"), F.col("to").alias("last"), "place", F.unhex(F.md5(F.concat(F.col("key"), F.col("part").cast("string").cast("binary"), shared))).alias("key"), data.alias("data"))
         alike = halves.groupBy("key").count().where("count > 1").select("key")
-        open_ = stored(open_.join(crowds, "key", "left_anti").union(halves.join(alike, "key")), "compared")
-    if width == 1:
-        crowds = stored(open_.groupBy("key").count().where(F.col("count") > CROWD).select("key"), "crowds")
-        single = [open_.join(crowds, "key").select("text_id", "first", "last")]
-        open_ = open_.join(crowds, "key", "left_anti")
+        open_ = stored(halves.join(alike, "key").select("text_id", "first", "last", "place", "key", "data"), "compared")
+    # Of width 1, what looks alike is one string.
+    single = open_.join(crowds, "key").select("text_id", "first", "last")
+    open_ = reduce(DataFrame.unionByName, calm)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["key", "text_id", "first"])
@@ -153,8 +170,7 @@ def remove_repeats(docs: DataFrame, length: int) -> DataFrame:
     shards = max(1, size // (2 * SHARD) + 1)
     sorted_ = open_.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).groupBy("shard").applyInPandas(compare, "text_id binary, first int, last int")
     found = wanted.where("repeated").select("text_id", "first", "last").union(sorted_)
-    for more in single:
-        found = found.union(more)
+    found = found.union(single)
     spans = found.groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("found"))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
