@@ -42,6 +42,13 @@ def _parsed(log: DataFrame) -> DataFrame:
     return _distinct_lines(log).withColumn("j", fields)
 
 
+def _one_strict_object() -> F.Column:
+    """Whether the line is exactly one JSON object, in strict syntax, with text as ``event``."""
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
+    event = F.schema_of_variant(F.try_variant_get(whole, "$[0].event", "variant"))
+    return F.coalesce(event == "STRING", F.lit(False)) & F.try_variant_get(whole, "$[1]", "variant").isNull()
+
+
 def _validity() -> F.Column:
     text = F.trim(F.col("line"))
     ts = F.col("j.ts")
@@ -49,7 +56,7 @@ def _validity() -> F.Column:
         F.col("line").isNotNull() & text.startswith("{") & text.endswith("}")
         & F.col(f"j.{_CORRUPT}").isNull()
         & ts.isNotNull() & ts.rlike(ISO_WITH_OFFSET) & F.try_to_timestamp(ts).isNotNull()
-        & F.col("j.event").isNotNull()
+        & F.col("j.event").isNotNull() & _one_strict_object()
     )
 
 

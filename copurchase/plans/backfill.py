@@ -80,17 +80,20 @@ def backfill(table: PairTable, lines: DataFrame, headers: DataFrame, *, chunk_or
     remaining); ``chunks_per_job`` bounds how many chunks one Spark job
     covers, trading commit frequency for per-job overhead (``None``: one
     job for the whole run). A run when the backfill is done, or when there
-    are no orders, changes nothing. A populated table with no backfill
-    record is of unknown origin: it is marked done, not counted again.
+    are no orders, changes nothing. An imported table, or a populated one with
+    neither a backfill record nor a pinned cutover, is of unknown origin: it is
+    marked done, not counted again. Capture may start first once the cutover is
+    pinned.
     """
     if chunk_orders <= 0:
         raise ValueError("chunk_orders must be positive")
-    if table.meta("backfill") == STATE_DONE:
+    if is_done(table):
         return status(table)
     state = table.state()
-    if table.meta("backfill") is None and finished_through(state.applied) == 0 and _has_rows(table):
+    foreign = table.meta("origin") is not None or table.meta("cutover") is None
+    if foreign and table.meta("backfill") is None and finished_through(state.applied) == 0 and _has_rows(table):
         table.set_meta("cutover", str(cutover if cutover is not None else max_order_id(headers)))
-        table.set_meta("backfill", STATE_DONE)
+        table.set_meta("backfill_done", "yes")
         return status(table)
     pinned = table.meta("cutover")
     if pinned is None:
@@ -119,6 +122,11 @@ def backfill(table: PairTable, lines: DataFrame, headers: DataFrame, *, chunk_or
     return status(table)
 
 
+def is_done(table: PairTable) -> bool:
+    """Facts are written once, so the end has a marker of its own beside the start's."""
+    return table.meta("backfill_done") is not None
+
+
 def _has_rows(table: PairTable) -> bool:
     return table.exists() and bool(table.read().limit(1).count())
 
@@ -128,7 +136,7 @@ def finish(table: PairTable, max_pairs: int = 50, ranking: str = "affinity") ->
     mark the backfill done. Never prunes between ranges."""
     if max_pairs > 0:
         prune_table(table, max_pairs, ranking)
-    table.set_meta("backfill", STATE_DONE)
+    table.set_meta("backfill_done", "yes")
 
 
 def prune_table(table: PairTable, max_pairs: int = 50, ranking: str = "affinity") -> dict:
@@ -150,8 +158,7 @@ def prune_table(table: PairTable, max_pairs: int = 50, ranking: str = "affinity"
 def status(table: PairTable) -> dict:
     """Backfill state of a stored table, from its committed ranges."""
     pinned = int(table.meta("cutover") or 0)
-    marked = table.meta("backfill")
-    finished = pinned if marked == STATE_DONE else finished_through(table.state().applied)
+    finished = pinned if is_done(table) else finished_through(table.state().applied)
     state, next_id = backfill_state(finished, pinned)
     return {"state": state, "next_order_id": next_id, "max_order_id": pinned, "finished_through": finished}
 

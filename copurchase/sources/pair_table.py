@@ -244,6 +244,7 @@ class PairTable:
         backfill marks itself done instead of counting history again."""
         if self.exists():
             raise ValueError(f"a pair table already exists at {self.root}")
+        self.set_meta("origin", "imported")
         return self.write_snapshot(table, self.state())
 
     def ensure(self) -> bool:

@@ -143,12 +143,12 @@ class ShopTables:
         return conform_feed(self.raw("line_feed"))
 
     def feed_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The capture feed read as a stream (conformed), from the folder's
-        ``line_feed`` files."""
-        reader = self.spark.readStream.schema(LINE_FEED_SCHEMA).option("pathGlobFilter", "line_feed.parquet")
+        """The capture feed read as a stream (conformed), whether ``line_feed``
+        is one file or a folder of part files."""
+        reader = self.spark.readStream.schema(LINE_FEED_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-        return conform_feed(reader.parquet(self.folder))
+        return conform_feed(reader.parquet(f"{self.folder}/line_feed.parque[t]"))
 
     def requests(self) -> DataFrame:
         return self.raw("page_requests")

@@ -111,3 +111,11 @@ def test_daily_distinct_estimate_on_built_rows(spark):
         renders, estimate = got[1 + day]
         assert renders == 2000 * (day + 1)
         assert abs(estimate - 700 * (day + 1)) <= 0.05 * 700 * (day + 1)
+
+
+def test_only_one_strict_object_with_a_text_event_is_valid(spark):
+    """Lines damaged on purpose, beside one good line."""
+    good = '{"ts": "2026-05-01T10:00:00+00:00", "event": "render"}'
+    bad = [good.replace('"', "'"), good + " tail", good + "}", good + ", " + good, good.replace('"render"', "5"), good.replace('"render"', "true"), good.replace('"render"', "{}")]
+    log = spark.createDataFrame([(k, "web", line) for k, line in enumerate([good, *bad])], "line_id long, host string, line string")
+    assert [r.line_id for r in logs.parse_debug_log(log).collect()] == [0]

@@ -149,3 +149,23 @@ def test_history_lists_each_job_record(spark):
     assert [r.kind for r in rows] == ["purge", "prune", "compact"]
     assert rows[0].rows_removed == 2 and (rows[1].rows_before, rows[1].rows_after) == (14, 11)
     assert rows[2].bytes_after > 0 and rows[2].bytes_reclaimed >= 0
+
+
+def test_finished_backfill_leaves_captured_pairs(spark):
+    table = fresh(spark)
+    plan.backfill(table, golden.lines(spark), golden.headers(spark), max_pairs=1)
+    table.upsert(full(spark), "captured")
+    before, records = golden.as_set(table.read()), table.history().count()
+    assert plan.backfill(table, golden.lines(spark), golden.headers(spark), max_pairs=1)["state"] == "done"
+    assert golden.as_set(table.read()) == before
+    assert table.history().count() == records
+
+
+def test_backfill_after_capture_counts_history(spark):
+    table = fresh(spark)
+    table.pin_cutover(plan.max_order_id(golden.headers(spark)))
+    captured = full(spark).limit(1)
+    first, second, *rest = captured.columns
+    table.upsert(captured.select(F.lit(9001).cast("long").alias(first), F.lit(9002).cast("long").alias(second), *rest), "captured")
+    plan.backfill(table, golden.lines(spark), golden.headers(spark), max_pairs=0)
+    assert table.read().count() == len(golden.expected_pairs()) + 1

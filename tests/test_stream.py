@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from copurchase.operators import capture, pairs
 from copurchase.sources.pair_table import PairTable
-from copurchase.sources.shop import LINE_FEED_SCHEMA, conform_feed
+from copurchase.sources.shop import LINE_FEED_SCHEMA, ShopTables, conform_feed
 from copurchase.streaming import maintain_pairs
 from copurchase.streaming.capture import apply_batch
 from tests import golden
@@ -111,3 +111,12 @@ def test_capture_after_pinned_cutover_counts_no_order_twice(spark):
     land(golden.feed(spark), f"{root}/landing", 1)
     run(spark, f"{root}/landing", table)
     assert golden.as_set(table.read()) == golden.expected_pairs()
+
+
+def test_feed_may_be_a_folder_of_parts(spark, sf0001, tmp_path):
+    feed = spark.read.parquet(f"{sf0001}/line_feed.parquet")
+    feed.repartition(3).write.parquet(f"{tmp_path}/line_feed.parquet")
+    for k, folder in enumerate((sf0001, str(tmp_path))):
+        query = ShopTables(spark, folder).feed_stream().writeStream.format("memory").queryName(f"feed_{k}").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert spark.table(f"feed_{k}").count() == feed.count()
