@@ -11,8 +11,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from copurchase.llm.logistic import fit
 from copurchase.llm.storage import stored
@@ -21,6 +23,9 @@ from copurchase.llm.storage import stored
 TRAINED_ON = 20_000
 #: A source may be a web address; its site is the host, its section the first folder.
 ADDRESS = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://)?([^/?#]*)/?([^/?#]*)"
+SYMBOLS = b"#*$%&|<>!=_{}[]^~\\"
+CAPITALS, DIGITS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789"
+ACCENTED_CAPITALS = "ÀÂÄÇÈÉÊÍÑÓÔÖÚÜ"
 
 
 @dataclass
@@ -30,33 +35,39 @@ class QualityModel:
     sections: DataFrame
 
 
-def share(part: Column, whole: Column) -> Column:
-    return part / F.greatest(whole, F.lit(1))
+def features(text: str | None) -> tuple[float, ...]:
+    """Shares that tell junk from prose; for null and empty texts only the fifth is set."""
+    text = text or ""
+    data = text.encode()
+    words, size = data.split(), max(1, len(text))
+    n = max(1, len(words))
+    of = lambda chars: len(data) - len(data.translate(None, chars))
+    return (
+        of(SYMBOLS) / size * 20,
+        (of(CAPITALS) + sum(map(text.count, ACCENTED_CAPITALS))) / size * 5,
+        of(DIGITS) / size * 10,
+        # Long texts repeat words by nature: the share is set against the expected growth of a vocabulary.
+        min(len(set(words)) / n**0.8, 2.0),
+        0.0 if text else 1.0,
+        len(text) / n / 10,
+    )
 
 
-def features(text: Column) -> list[Column]:
-    """Shares that tell junk from prose; all 0 for null and empty texts."""
-    text = F.coalesce(text, F.lit(""))
-    words = F.split(F.trim(F.translate(text, "\n\t\r", "   ")), " ")
-    size, n = F.length(text), F.size(words)
-    without = lambda chars: size - F.length(F.translate(text, chars, ""))
-    return [
-        share(without("#*$%&|<>!=_{}[]^~\\"), size) * 20,
-        share(without("ABCDEFGHIJKLMNOPQRSTUVWXYZÀÂÄÇÈÉÊÍÑÓÔÖÚÜ"), size) * 5,
-        share(without("0123456789"), size) * 10,
-        # Long texts repeat words by nature: the share is set against the expected growth of a vocabulary.
-        F.least(F.size(F.array_distinct(words)) / F.greatest(F.pow(n, 0.8), F.lit(1.0)), F.lit(2.0)),
-        F.when(size == 0, F.lit(1.0)).otherwise(0.0),
-        share(size, n) / 10,
-    ]
+@F.pandas_udf(ArrayType(DoubleType()))
+def measured(texts: pd.Series) -> pd.Series:
+    return texts.map(features)
 
 
 def evidence(text: Column, weights: list[float]) -> Column:
     """The classifier's log-odds of good quality."""
-    total = F.lit(float(weights[-1]))
-    for weight, feature in zip(weights, features(text)):
-        total += F.lit(float(weight)) * feature
-    return F.greatest(F.least(total, F.lit(12.0)), F.lit(-12.0))
+    *slopes, base = weights
+
+    @F.pandas_udf("double")
+    def odds(texts: pd.Series) -> pd.Series:
+        rows = np.array([features(t) for t in texts], float).reshape(-1, len(slopes))
+        return pd.Series(np.clip(rows @ np.array(slopes) + base, -12.0, 12.0))
+
+    return odds(text)
 
 
 def chance(odds: Column) -> Column:
@@ -80,8 +91,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     known = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINED_ON), "labels")
-    measured = docs.select("doc_id", "text").join(known, "doc_id").select(*(f.alias(f"f{k}") for k, f in enumerate(features(F.col("text")))), F.col("quality").cast("double"))
-    rows = np.array(measured.collect(), float).reshape(-1, 7)
+    taught = docs.select("doc_id", "text").join(known, "doc_id").select(measured("text"), F.col("quality").cast("double"))
+    rows = np.array([(*found, label) for found, label in taught.collect()], float).reshape(-1, 7)
     # Both outcomes weigh alike, so that rare junk is learnt too; the intercept then gets the real shares back.
     good = rows[:, -1] > 0.5
     n = max(1, len(rows))
