@@ -41,6 +41,10 @@ from copurchase.sources.shop import PAIRS_SCHEMA, empty_pairs
 SUCCESS = "_SUCCESS"
 
 
+class Superseded(RuntimeError):
+    """A writer is bound to a generation that a rebuild has replaced."""
+
+
 @dataclass(frozen=True)
 class TableState:
     """What a reader saw: the snapshot it started from and the deltas on top."""
@@ -120,6 +124,7 @@ class PairTable:
         return name
 
     def _ensure_started(self) -> str:
+        """The current generation, started if the table is new."""
         generation = self.generation()
         if not self._exists(f"{self.root}/{generation}/meta/started"):
             self._fs.mkdirs(self._path(f"{self.root}/{generation}/meta"))
@@ -161,6 +166,10 @@ class PairTable:
         pending = tuple(sorted(self.committed_batches(generation, skip=absorbed).items()))
         return TableState(generation, snapshot, absorbed, pending)
 
+    def bind(self) -> str:
+        """The generation that a long-running writer should pass to ``upsert``."""
+        return self._ensure_started()
+
     def applied(self, batch_id: str) -> bool:
         """Whether a batch id is committed or absorbed, checking only that
         batch's folder and the newest snapshot (not every delta)."""
@@ -196,18 +205,21 @@ class PairTable:
         return fold_pairs(reduce(DataFrame.unionByName, parts))
 
     # -- writing -------------------------------------------------------------
-    def upsert(self, delta: DataFrame, batch_id: str) -> bool:
+    def upsert(self, delta: DataFrame, batch_id: str, generation: str | None = None) -> bool:
         """Add a batch of pair increments under ``batch_id``.
 
         Returns False, writing nothing, when the batch was already committed
         or absorbed into a snapshot; a retry after a failed attempt writes a
-        fresh attempt folder, so the batch counts exactly once.
+        fresh attempt folder, so the batch counts exactly once. A writer bound
+        to a ``generation`` gets ``Superseded`` once a rebuild has started another.
         """
         _check_batch_id(batch_id)
-        self._ensure_started()
+        current = self._ensure_started()
+        if generation not in (None, current):
+            raise Superseded(f"{self.root} was rebuilt: {current} has replaced {generation}")
         if self.applied(batch_id):
             return False
-        folder = f"{self._gen()}/deltas/{batch_id}/{_attempt()}"
+        folder = f"{self._gen(current)}/deltas/{batch_id}/{_attempt()}"
         delta.select(*PAIR_COLUMNS).write.parquet(folder)
         return True
 
@@ -297,8 +309,8 @@ class PairTable:
         merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
         return merged.withColumn("ts", F.to_timestamp("ts")).orderBy("ts", "kind")
 
-    def checkpoint(self, name: str) -> str:
-        return f"{self._gen()}/checkpoints/{name}"
+    def checkpoint(self, name: str, generation: str | None = None) -> str:
+        return f"{self._gen(generation)}/checkpoints/{name}"
 
     def live_bytes(self, state: TableState | None = None) -> int:
         state = state or self.state()

@@ -26,6 +26,8 @@ watermark are dropped; such losses are repaired by a rebuild.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,11 +114,15 @@ def _tagged(frame: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def apply_batch(table: PairTable, rows: DataFrame, batch_id: int, name: str, audit_path: str | None = None) -> bool:
+def apply_batch(table: PairTable, rows: DataFrame, batch_id: int, name: str, audit_path: str | None = None,
+                generation: str | None = None) -> bool:
     """Apply one micro-batch: aggregate its increments by pair and add them
     to the stored table as batch ``<name>-<batch_id>`` (a replayed batch
-    is ignored). With an audit path, append one event per unique line:
-    recorded for the first line of a product in its order, else skipped."""
+    is ignored). With an audit path, add one event per unique line:
+    recorded for the first line of a product in its order, else skipped. The
+    events are committed under the batch's own name, so a replay after a stop
+    between the two writes adds what is missing and repeats nothing."""
+    generation = generation or table.bind()
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         deltas = (
@@ -124,15 +130,15 @@ def apply_batch(table: PairTable, rows: DataFrame, batch_id: int, name: str, aud
             .groupBy("product_id", "other_id")
             .agg(F.count(F.lit(1)).cast("bigint").alias("order_count"), F.max("ordered_at").alias("last_ordered_at"))
         )
-        applied = table.upsert(deltas, f"{name}-{batch_id:012d}")
-        if applied and audit_path:
+        applied = table.upsert(deltas, f"{name}-{batch_id:012d}", generation)
+        if audit_path:
             unique = rows.where(F.col("kind") == "line")
             first = rows.where(F.col("kind") == "first").select("line_id", F.lit(True).alias("_first"))
             events = unique.join(first, "line_id", "left").select(
                 F.when(F.col("_first"), F.lit(RECORDED)).otherwise(F.lit(SKIPPED)).alias("event"),
                 "order_id", "product_id",
             )
-            write_audit(events, audit_path)
+            write_audit(events, audit_path, f"{name}-{zlib.crc32(table.root.encode()):08x}-{generation}-{batch_id:012d}")
         return applied
     finally:
         rows.unpersist()
@@ -146,20 +152,23 @@ def maintain_pairs(feed: DataFrame, table: PairTable, *, name: str = "capture",
     disabled; never prunes. When the table has a pinned cutover (see
     ``PairTable.pin_cutover``), only orders above it are captured, since the
     backfill counts the rest. The checkpoint defaults to the table's own
-    folder for ``name``, so a restart resumes where it stopped."""
+    folder for ``name``, so a restart resumes where it stopped. The query
+    fails with ``Superseded`` when the table is rebuilt; start it again then,
+    with the new cutover and fresh state."""
     if not enabled:
         return None
+    generation = table.bind()
     cutover = table.meta("cutover")
     if cutover is not None:
         feed = feed.where(F.col("order_id") > F.lit(int(cutover)))
     rows = capture_stream(valid_line_stream(feed), watermark, audit=bool(audit_path))
     writer = (
         rows.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint or table.checkpoint(name))
-        .foreachBatch(lambda batch, batch_id: apply_batch(table, batch, batch_id, name, audit_path))
+        .option("checkpointLocation", checkpoint or table.checkpoint(name, generation))
+        .foreachBatch(lambda batch, batch_id: apply_batch(table, batch, batch_id, name, audit_path, generation))
     )
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.queryName(f"{name}-{table.generation()}-{abs(hash(table.root)) % 10**8}").start()
+    return writer.queryName(f"{name}-{generation}-{abs(hash(table.root)) % 10**8}").start()

@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from copurchase.operators import capture, pairs
-from copurchase.sources.pair_table import PairTable
+from copurchase.sources.pair_table import PairTable, Superseded
 from copurchase.sources.shop import LINE_FEED_SCHEMA, ShopTables, conform_feed
 from copurchase.streaming import maintain_pairs
 from copurchase.streaming.capture import apply_batch
@@ -120,3 +121,29 @@ def test_feed_may_be_a_folder_of_parts(spark, sf0001, tmp_path):
         query = ShopTables(spark, folder).feed_stream().writeStream.format("memory").queryName(f"feed_{k}").trigger(availableNow=True).start()
         query.awaitTermination()
         assert spark.table(f"feed_{k}").count() == feed.count()
+
+
+LINES = "kind string, order_id long, line_id long, product_id long, other_id long, ordered_at timestamp_ntz"
+
+
+def test_replay_restores_audit_lines_lost_in_a_stop(spark, tmp_path):
+    table = PairTable(spark, f"{tmp_path}/table")
+    rows = spark.createDataFrame([("pair", 1, None, 10, 20, golden.day(1)), ("line", 1, 5, 20, None, golden.day(1)),
+                                  ("first", 1, 5, 20, None, golden.day(1))], LINES)
+    # the stop came after the increments and before the audit lines
+    apply_batch(table, rows, 0, "capture")
+    for _ in range(2):
+        assert apply_batch(table, rows, 0, "capture", f"{tmp_path}/audit") is False
+        assert [r.order_id for r in spark.read.json(f"{tmp_path}/audit").collect()] == [1]
+
+
+def test_capture_started_before_a_rebuild_cannot_write_after_it(spark, tmp_path):
+    table = PairTable(spark, f"{tmp_path}/table")
+    rows = spark.createDataFrame([("pair", 1, None, 10, 20, golden.day(1))], LINES)
+    bound = table.bind()
+    assert apply_batch(table, rows, 0, "capture", generation=bound)
+    table.new_generation()
+    with pytest.raises(Superseded):
+        apply_batch(table, rows, 1, "capture", generation=bound)
+    assert table.read().count() == 0
+    assert apply_batch(table, rows, 0, "capture")
