@@ -48,5 +48,19 @@ def test_probabilities_sum_to_one(spark):
     assert np.exp(logp).sum() + np.exp(model.unseen) == pytest.approx(1, abs=1e-6)
 
 
+def test_every_gram_is_in_the_model(spark, docs, monkeypatch):
+    """One rare word among millions of characters, and a model too large for the workers."""
+    long = [(k, "common words here " * 50_000, "en") for k in range(6)] + [(9, "zyx", "en")]
+    model = perplexity.fit_model(spark.createDataFrame(long, "doc_id long, text string, lang string"))
+    codes, owner = perplexity.characters(["zyx"])
+    grams = perplexity.hashes([codes[np.flatnonzero(owner >= 0) - k] for k in reversed(range(4))])
+    assert np.isin(grams, model.orders[0][0]).all()
+    scores = lambda: sorted((str(r[:-3]), r.surprise or 0, r.low or 0, r.high or 0) for r in perplexity.quality_rules(docs).collect())
+    whole = scores()
+    monkeypatch.setattr(perplexity, "HELD", 50)
+    for one, other in zip(whole, scores(), strict=True):
+        assert one[0] == other[0] and one[1:] == pytest.approx(other[1:])
+
+
 def test_empty_table(no_docs):
     assert perplexity.quality_rules(no_docs).count() == 0
