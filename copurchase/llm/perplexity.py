@@ -30,7 +30,7 @@ NAMES = [f"c{k}" for k in range(ORDER)]
 GATHERED, REMEMBERED, LOT = 300_000, 1_000_000, 256
 SYMBOLS = "#*$%&|<>"
 #: Allowed distance from the language's quartiles, in quartile ranges.
-BAND = 5.0
+BAND = 3.0
 METRICS = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, surprise double, row long, rare array<long>, shares array<double>"
 
 

@@ -38,6 +38,14 @@ def test_band_rejects_foreign_text(spark):
     assert sum(r.kept for r in got.values()) >= 58
 
 
+def test_band_rejects_prose_with_some_foreign_words(spark):
+    rng = random.Random(4)
+    prose = [(k, sentence(rng, 150), "en") for k in range(60)]
+    mixed = [(99, " ".join([sentence(rng, 150), *(f"q{k}zx" for k in range(10))]), "en")]
+    got = {r.doc_id: r.kept for r in perplexity.quality_rules(spark.createDataFrame(prose + mixed, "doc_id long, text string, lang string")).collect()}
+    assert not got.pop(99) and all(got.values())
+
+
 def test_probabilities_sum_to_one(spark):
     texts = [(1, "abc abd acd bcd abcd aabb"), (2, "abab cdcd")]
     model = perplexity.fit_model(spark.createDataFrame(texts, "doc_id long, text string"))
