@@ -4,7 +4,8 @@ Emails, network addresses, card and phone numbers follow fixed patterns. Other c
 (keys, passwords, numbers of accounts) have no fixed form: labelers vote on each
 candidate by its shape, by known words before it and by its context. Expectation
 maximisation finds how reliable the labelers are from how often they agree, and its
-verdicts train the classifier that decides on spans.
+verdicts train the classifier that decides on spans. Where a known word precedes a
+code that is assigned or has a known shape, that is enough.
 """
 
 from __future__ import annotations
@@ -28,10 +29,18 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
-#: Codes of at least 12 characters with a digit among them.
-CODE = re.compile(r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{12,}+")
+#: Codes of at least 12 characters with a digit among them. A sign of equality belongs only to their end.
+CODE = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+(?:={1,2}(?![A-Za-z0-9]))?")
 #: Words that announce a code, in the order of the alphabet.
-ANNOUNCING = re.compile(r"(?i)\b(?:account|api[_ -]?key|auth|card|iban|key|passport|passwd|password|pwd|secret|ssn|tel|token)\W{0,5}$")
+WORDS = r"(?i:(?<![A-Za-z])(?:account|api[_ -]?key|auth|card|iban|key|passport|passwd|password|pwd|secret|ssn|tel|token))"
+ANNOUNCING = re.compile(WORDS + r"\W{0,5}$")
+#: After such a word: account numbers and digits in groups, but no dates, and codes of at least 6 characters.
+GROUPED = r"[A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]{4}){2,7}(?:[ -]?[0-9][A-Z0-9]{0,2})?|(?=(?:[ -]?[0-9]){6})[0-9]{2,}(?:[ -][0-9]{2,})+"
+DATE = r"(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])"
+ANNOUNCED = re.compile(
+    WORDS + rf"\W{{1,5}}(?<![+/-])(?!{DATE})((?:{GROUPED})(?![A-Za-z0-9_+/=-])|(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{{6,}}+(?:={{1,2}}(?![A-Za-z0-9]))?)"
+)
+SHAPE = re.compile(rf"[0-9a-f]{{16,}}|[0-9A-F]{{16,}}|[0-9]{{12,19}}|[A-Z]{{2}}[0-9]{{2}}[A-Z0-9]{{10,}}|{GROUPED}")
 ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
 VOTERS = 4
 
@@ -60,14 +69,18 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[i
     """Codes outside the ``taken`` spans with the labelers' votes and two plain features."""
     if not DIGIT.search(text):
         return
-    for m in CODE.finditer(text):
-        start, end = m.span()
+    past = 0
+    # No code starts before an announced one and reaches into it, so in order of starts the longer one comes first.
+    for start, end in sorted([m.span(1) for m in ANNOUNCED.finditer(text)] + [m.span() for m in CODE.finditer(text)], key=lambda s: (s[0], -s[1])):
+        if start < past:
+            continue
+        past = end
         if any(s < end and start < e for s, e, _ in taken):
             continue
-        code, before = m[0], text[max(0, start - 24) : start]
+        code, before = text[start:end], text[max(0, start - 24) : start]
         digits = sum(c in "0123456789" for c in code)
         votes = (
-            re.fullmatch(r"[0-9a-f]{16,}|[0-9A-F]{16,}|[0-9]{12,19}|[A-Z]{2}[0-9]{2}[A-Z0-9]{10,}", code) is not None,
+            SHAPE.fullmatch(code) is not None,
             ANNOUNCING.search(before) is not None,
             ASSIGNED.search(before) is not None,
             len(set(code)) >= 8 and 4 * digits >= len(code),
@@ -75,6 +88,12 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[i
         yield start, end, (*map(int, votes), min(len(code) // 12, 4), 4 * digits // len(code))
 
 
+def certain(marks: tuple[int, ...]) -> bool:
+    """Whether a known word precedes the code, and it is assigned or has a known shape."""
+    shape, named, assigned = marks[:3]
+    return bool(named and (assigned or shape))
+
+
 def reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The probability that each row of votes marks a real code, by expectation maximisation.
 
@@ -123,7 +142,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 base = base_spans(text)
-                more = [(start, end, len(KINDS)) for start, end, marks in candidates(text, base) if np.dot((*marks, 1), sent.value) > 0]
+                more = [(start, end, len(KINDS)) for start, end, marks in candidates(text, base) if certain(marks) or np.dot((*marks, 1), sent.value) > 0]
                 kinds = Counter(kind for _, _, kind in base)
                 rows.append((doc_id, *(kinds[k] for k in range(4)), hashlib.sha256(join(base).encode()).hexdigest(), join(sorted(base + more, key=lambda s: (s[0], s[2])))))
             yield pd.DataFrame(rows, columns=["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"]).astype({"doc_id": "Int64"})

@@ -51,5 +51,15 @@ def test_classifier_finds_keys_and_leaves_words(spark):
     assert not any(got[k] for k in range(50, 100))
 
 
+def test_announced_codes_are_found_in_every_form(spark):
+    codes = {"ssn: ": "078-05-1120", "passport: ": "C01X00T47", "password: ": "hunter2x9", "password=": "2cdcffe816364e0a66", "IBAN ": "GB82 WEST 1234 5698 7654 32", "db_password = '": "s3cretword"}
+    texts = [(k, f"é some {before}{code} and more") for k, (before, code) in enumerate(codes.items())]
+    texts += [(90, "the key: 2024-01-10 was a day, and the card 12 of 40 lay on the account of 1999")]
+    got = {r.doc_id: r.spans for r in pd_.personal_data(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    for k, (before, code) in enumerate(codes.items()):
+        assert got[k] == f"code:{7 + len(before)}:{7 + len(before) + len(code)}", before
+    assert not got[90]
+
+
 def test_empty_table(no_docs):
     assert pd_.personal_data(no_docs).count() == 0
