@@ -29,12 +29,19 @@ DICTIONARY_WORDS, TOXIC_SHARE, TOXIC_RATIO = 3_000, 0.01, 60
 GAIN, MOST = 3, 15
 PADDING = b"~" * 12
 MARKS = b".,!?;:\"'()[]*#$%&|-"
+#: Bytes of a window, at most, and what neighbouring windows of a longer word share.
+LONGEST, SHARED = 200, 50
 #: Windows whose result a worker keeps.
 REMEMBERED = 1_000_000
 
 
 def windows(text: str) -> list[bytes]:
-    return [word.strip(MARKS) for word in text.lower().encode().split()]
+    """The words between Unicode white space; overlapping pieces of words that are too long,
+    such as whole paragraphs in scripts without spaces."""
+    words = [word.strip(MARKS) for word in " ".join(text.lower().split()).encode().split(b" ")]
+    if max(map(len, words)) <= LONGEST:
+        return words
+    return [word[k : k + LONGEST] for word in words for k in range(0, max(1, len(word) - SHARED), LONGEST - SHARED)]
 
 
 def compressor(words: list[bytes]):
@@ -57,7 +64,7 @@ class Gains(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
-        window = b"%s %s %s" % (PADDING, word[:200], PADDING)
+        window = b"%s %s %s" % (PADDING, word, PADDING)
         size = len(self.toxic(window))
         gain = len(self.ordinary(window)) - size
         if gain >= GAIN:  # a poor match can lengthen a window, so the dictionary must beat none too

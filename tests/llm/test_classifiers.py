@@ -55,6 +55,15 @@ def test_toxicity_on_held_out_rows(labelled):
     assert sum(p == t for p, t in held) > 0.95 * len(held)
 
 
+def test_toxicity_reaches_the_end_of_texts_without_spaces(spark, labelled):
+    docs, labels, _ = labelled
+    clean = "一二三四五六七八九十" * 40
+    made = [(1, clean), (2, clean + "".join(SLURS)), (3, "\u00a0".join(["the"] * 90 + SLURS)), (4, "\u3000".join(["the"] * 90))]
+    more = spark.createDataFrame([(-k, text, *[None] * 6) for k, text in made], SCHEMA)
+    got = {r.doc_id: r.predicted for r in toxicity.toxicity(docs.union(more), labels, 0.3).where("doc_id < 0").collect()}
+    assert got == {-1: 0, -2: 1, -3: 1, -4: 0}
+
+
 def test_no_rows_and_no_labels(docs, no_docs, labelled):
     labels = labelled[1]
     for table, known in ((no_docs, labels), (docs, labels.limit(0)), (docs, labels.where("quality = 1 and toxic = 0"))):
