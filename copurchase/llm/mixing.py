@@ -70,6 +70,11 @@ def schedule(targets: DataFrame, slots: int) -> DataFrame:
     return dealt.withColumn("within", within).join(runs, ["place", "run"]).select("slot", "place", (F.col("earlier") + F.col("within") - 1).alias("turn"))
 
 
+def row_key(seed: int = 0) -> Column:
+    """What orders the rows of a source; equal for rows with the same ``doc_id`` and ``text`` only."""
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
 def mix(docs: DataFrame, weights: list[float], most: int, seed: int = 0) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``size`` (words), ``source_size``,
     ``target`` (its source's words in the mix) and ``taken`` (words the mix takes of
@@ -78,8 +83,12 @@ def mix(docs: DataFrame, weights: list[float], most: int, seed: int = 0) -> Data
     A null text has no words and takes part with 0. A null source is a source. The
     result depends on the rows and ``seed`` alone, whatever their order or partitions.
     """
-    shuffled = F.xxhash64(F.lit(seed), "doc_id", "text")
-    sized = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"), shuffled.alias("key")), "sizes")
+    return keyed_mix(docs, weights, most, seed).drop("key")
+
+
+def keyed_mix(docs: DataFrame, weights: list[float], most: int, seed: int = 0) -> DataFrame:
+    """The mix with the ``row_key`` of each row as ``key``, which rows without an id have too."""
+    sized = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"), row_key(seed).alias("key")), "sizes")
     targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most), "targets")
     n, whole = targets.agg(F.count("*"), F.coalesce(F.sum("source_size"), F.lit(0))).first()
     words = max(1, min(SLOT_WORDS, whole // (SLOTS * max(1, n))))
@@ -101,4 +110,4 @@ def mix(docs: DataFrame, weights: list[float], most: int, seed: int = 0) -> Data
     same = ["place", "part", "key", "doc_id", "size", "end", "source_size", "target"]
     taken = pieces.withColumn("overlap", overlap).join(uses, ["place", "block"], "left").groupBy(*same).agg(F.sum(F.col("overlap") * F.coalesce("uses", F.lit(0))).alias("taken"))
     none = placed.where("size = 0").select(*same, F.lit(0).cast("long").alias("taken"))
-    return taken.union(none).select("doc_id", "size", "source_size", "target", "taken")
+    return taken.union(none).select("key", "doc_id", "size", "source_size", "target", "taken")

@@ -42,9 +42,10 @@ def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, to the nearest whole number."""
-    taken = mixing.mix(docs, queries.MIX_WEIGHTS, queries.MIX_REPEATS)
-    copies = taken.where("size > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0")
-    repeats = docs.join(stored(copies, "copies").groupBy("doc_id").agg(F.max("copies").alias("copies")), "doc_id")
+    taken = mixing.keyed_mix(docs, queries.MIX_WEIGHTS, queries.MIX_REPEATS)
+    copies = taken.where("size > 0").select("key", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0")
+    copies = stored(copies, "copies").groupBy("key").agg(F.max("copies").alias("copies"))
+    repeats = docs.withColumn("key", mixing.row_key()).join(copies, "key")
     return repeats.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
 
 

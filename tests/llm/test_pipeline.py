@@ -33,6 +33,15 @@ def test_stages_take_effect(spark, rows, tmp_path):
     assert kept[4] == kept[3] and len(kept[3]) > 200
 
 
+def test_mix_takes_documents_without_an_id(spark, tmp_path):
+    rng = random.Random(3)
+    made = [(None if k % 2 else k, sentence(rng, 100), "en", "s0", None, "x", 1, "y") for k in range(40)]
+    docs = spark.createDataFrame(made, SCHEMA)
+    got = corpus_pipeline.mixed_documents(spark, docs, str(tmp_path))
+    assert got.columns == docs.columns
+    assert {r.text for r in got.collect()} == {r[1] for r in made}
+
+
 def test_empty_tables(spark, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
