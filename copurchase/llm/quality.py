@@ -120,11 +120,15 @@ def judge(docs: DataFrame, model: QualityModel) -> DataFrame:
     """All rows of ``docs`` as ``row`` (a struct), with ``site``, ``section``, ``text_quality``,
     ``section_quality``, ``quality`` (the posterior) and ``kept`` (quality of at least one half).
 
-    An empty or null text is judged like any other, from its features and its site.
+    An empty or null text is judged like any other, from its features and its site. A section
+    that the model does not know has its site's posterior, an unknown site the global mean.
     """
     site, section = site_columns(F.col("source"))
     own = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), site, section, evidence(F.col("text"), model.weights).alias("odds"))
-    met = own.join(model.sections, ["site", "section"])
+    sites = model.sections.groupBy("site").agg(F.first("site_quality").alias("of_site"))
+    known = docs.select(site, section).distinct().join(model.sections, ["site", "section"], "left").join(sites, "site", "left")
+    known = known.select("site", "section", F.coalesce("section_quality", "of_site", F.lit(model.base)).alias("section_quality"))
+    met = own.join(stored(known, "sections"), ["site", "section"])
     clipped = F.greatest(F.least("section_quality", F.lit(0.999)), F.lit(0.001))
     whole = F.col("odds") + log_odds(clipped) - float(np.log(model.base / (1 - model.base)))
     return met.select("row", "site", "section", chance(F.col("odds")).alias("text_quality"), "section_quality", chance(whole).alias("quality"), (whole >= 0).alias("kept"))

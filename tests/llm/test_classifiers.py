@@ -38,6 +38,15 @@ def test_quality_separates_junk(labelled):
     assert quality.judge(docs, model).select("row.*").columns == docs.columns
 
 
+def test_documents_of_unknown_sites_are_judged(spark, labelled):
+    docs, labels, _ = labelled
+    model = quality.fit_quality(docs, labels)
+    new = [(k, "some words", None, source, None, None, None, None) for k, source in enumerate(["host0.example/new", "new.example/0", None])]
+    got = {r.doc_id: r.section_quality for r in quality.judge(spark.createDataFrame(new, SCHEMA), model).select("row.doc_id", "section_quality").collect()}
+    assert got.keys() == {0, 1, 2}
+    assert got[0] == model.sections.where("site = 'host0.example'").first().site_quality and got[1] == model.base
+
+
 def test_sparse_sections_stay_near_their_site(spark, labelled):
     docs, labels, _ = labelled
     rare = spark.createDataFrame([(9, "JUNK!!### JUNK!!###", None, "host0.example/rare", None, None, None, None)], SCHEMA)
