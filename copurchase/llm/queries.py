@@ -9,10 +9,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copurchase.llm import decontaminate, mixing, perplexity, personal_data, quality, records, repeats, simhash, token_counts, toxicity
+from copurchase.llm import decontaminate, licenses, mixing, perplexity, personal_data, phrases, quality, records, repeats, simhash, token_counts, toxicity
 from copurchase.session import work_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -87,3 +87,57 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that the corpus has twice."""
     return repeats.remove_repeats(documents(spark, folder), length=400)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 firmest phrases of two and three words in each language."""
+    return phrases.collocations(documents(spark, folder), least=10, covered=50, top=2_000)
+
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT COALESCE(lang, 'und') AS lang,
+           UNNEST(string_split_regex(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\n-\r]')) AS piece
+    FROM documents
+),
+split AS (SELECT lang, list_filter(string_split_regex(piece, '[ \t]+'), lambda w: w <> '') AS w FROM pieces),
+places AS (SELECT lang, w, UNNEST(range(1, len(w) + 1)) AS i FROM split),
+phrases AS (
+    SELECT lang, k, array_to_string(w[i:i + k - 1], ' ') AS phrase, COUNT(*) AS f
+    FROM places, (SELECT UNNEST([1, 2, 3]) AS k) WHERE i + k - 1 <= len(w) GROUP BY ALL
+),
+candidates AS (SELECT lang, k, phrase, f AS a, string_split(phrase, ' ') AS w FROM phrases WHERE k > 1 AND f >= 10),
+cuts AS (SELECT *, UNNEST(range(1, k)) AS cut FROM candidates),
+scored AS (
+    SELECT c.lang, c.phrase, c.a, x.f AS l, y.f AS r, c.cut,
+           CAST(1000000 * CAST(c.a AS HUGEINT) * c.a // (CAST(x.f AS HUGEINT) * y.f) AS BIGINT) AS score
+    FROM cuts c
+    JOIN phrases x ON x.lang = c.lang AND x.phrase = array_to_string(c.w[:c.cut], ' ')
+    JOIN phrases y ON y.lang = c.lang AND y.phrase = array_to_string(c.w[c.cut + 1:], ' ')
+),
+lowest AS (SELECT * FROM scored QUALIFY ROW_NUMBER() OVER (PARTITION BY lang, phrase ORDER BY score, cut) = 1),
+inner_parts AS (
+    SELECT lang, array_to_string(w[i:i + 1], ' ') AS phrase, MAX(a) AS longer
+    FROM candidates, (SELECT UNNEST([1, 2]) AS i) WHERE k = 3 GROUP BY ALL
+),
+free AS (SELECT s.* FROM lowest s LEFT JOIN inner_parts p USING (lang, phrase) WHERE p.longer IS NULL OR 100 * p.longer < 50 * s.a),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, encode(phrase)) AS rank FROM free)
+SELECT lang, rank, phrase, a, l, r, CAST(SUM(f) AS BIGINT) AS n, score
+FROM ranked JOIN (SELECT lang, f FROM phrases WHERE k = 1) USING (lang)
+WHERE rank <= 2000 GROUP BY ALL
+"""
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License statements and notices of every document."""
+    found = licenses.find_licenses(documents(spark, folder))
+    exact = F.filter("found", lambda f: f["exact"])
+
+    def names(places: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(F.transform(places, lambda f: f["license"]))), ",")
+
+    starts = F.transform(exact, lambda f: f["first"])
+    return found.select(
+        "doc_id", "n_words", F.size(exact).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        names(exact).alias("base_labels"), names(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda f: f["share"])), F.lit(0.0)).alias("score"))
