@@ -24,7 +24,7 @@ from copurchase.llm.scanning import byte_table, lots, split_words
 from copurchase.llm.storage import stored
 
 #: Suffixes in one group (32 bytes each, and as much again while they are sorted).
-GROUP_SUFFIXES = 4_000_000
+GROUP_SUFFIXES = 2_000_000
 #: No first words may take more than this part of a group; those that do are continued.
 LARGEST_SHARE = 8
 BYTES = byte_table(" \t", ".,;:!?\n\v\f\r")

@@ -16,7 +16,7 @@ import pyarrow.compute
 #: What a byte is: part of a word, between words, or the end of a piece as well.
 WORD, SPACE, STOP = 0, 1, 2
 #: Bytes of text worked on at a time; one text is never divided.
-AT_ONCE = 16 << 20
+AT_ONCE = 8 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
