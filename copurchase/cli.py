@@ -19,13 +19,13 @@ from copurchase.plans.serve import serve_recommendations
 from copurchase.session import build_session
 from copurchase.sources.pair_table import PairTable
 from copurchase.sources.shop import LINE_FEED_SCHEMA, ShopTables, conform_feed
-from copurchase.streaming.capture import maintain_pairs
+from copurchase.streaming.capture import maintain_pairs, repair_missed_lines
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="copurchase", description="Co-purchase pair table jobs")
     parser.add_argument("job", choices=["seed", "rebuild", "refresh", "prune", "purge", "compact", "serve", "capture",
-                                        "status"])
+                                        "repair", "status"])
     parser.add_argument("--shop", help="folder of the shop's tables")
     parser.add_argument("--table", required=True, help="folder of the stored pair table")
     parser.add_argument("--master", help="Spark master for local runs, e.g. local[8]")
@@ -35,8 +35,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--max-chunks", type=int, help="chunks this backfill run may finish")
     parser.add_argument("--chunks-per-job", type=int,
                         help="chunks one Spark job covers (a restart point); default: the whole run in one job")
-    parser.add_argument("--cutover", type=int, help="highest order id the backfill counts")
-    parser.add_argument("--batch-id", help="batch id for refresh (the newer history's delta)")
+    parser.add_argument("--cutover", type=int, help="highest order id the backfill counts; capture takes the rest "
+                        "(default: the highest one in --shop when either first starts)")
+    parser.add_argument("--batch-id", help="name of the batch that refresh or repair adds")
+    parser.add_argument("--since", help="start of capture in shop time, e.g. '2026-05-01 00:00:00' (repair)")
     parser.add_argument("--start", type=int, help="first order id of newer history (refresh)")
     parser.add_argument("--end", type=int, help="last order id of newer history (refresh)")
     parser.add_argument("--out", help="output folder (serve)")
@@ -98,11 +100,20 @@ def run(argv: list[str]) -> dict:
         if not args.feed:
             raise SystemExit("--feed is required for capture")
         feed = conform_feed(spark.readStream.schema(LINE_FEED_SCHEMA).parquet(args.feed))
-        query = maintain_pairs(feed, table, enabled=not args.disabled, watermark=args.watermark,
+        cutover = args.cutover
+        if cutover is None and shop is not None and table.meta("cutover") is None:
+            cutover = backfill_plan.max_order_id(shop.headers())
+        query = maintain_pairs(feed, table, cutover=cutover, enabled=not args.disabled, watermark=args.watermark,
                                audit_path=args.audit)
         if query is not None:
             query.awaitTermination()
         return {"started": query is not None, "pending_batches": len(table.state().pending)}
+    if args.job == "repair":
+        s = need_shop()
+        if not args.batch_id or not args.since:
+            raise SystemExit("--batch-id and --since are required for repair")
+        added = repair_missed_lines(table, s.feed(), s.lines(), s.headers(), since=args.since, batch=args.batch_id)
+        return {"added": added, "pair_rows": table.batch(args.batch_id).count()}
     stats = table.storage_stats()
     counts = maintenance_plan.table_stats(table).first().asDict()
     return {**backfill_plan.status(table), **counts, **stats}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from copurchase.functions.keys import id_at_least_one, product_key_id
-from copurchase.operators.pairs import order_pairs
+from copurchase.operators.pairs import BULK_BASKET, pairs_in_cells
 
 RECORDED = "observer_pairs_recorded"
 SKIPPED = "observer_skip_duplicate_product"
@@ -60,33 +60,29 @@ def capture_audit(lines: DataFrame) -> DataFrame:
     return labelled.select(event.alias("event"), "line_id", "order_id", "product_id")
 
 
-def pair_deltas(earlier: DataFrame, new: DataFrame) -> DataFrame:
+def pair_deltas(earlier: DataFrame, new: DataFrame, cell_size: int = BULK_BASKET) -> DataFrame:
     """Pair increments caused by ``new`` lines, given the ``earlier`` lines of
     their orders (both ``order_id, product_id, ordered_at``).
 
     Per order, E = products of earlier lines and N = products of new lines
     not in E. The order adds 1 to (x, y) and (y, x) for x in N and y in E,
     and to (x, y) for distinct x, y in N. Pairs of earlier lines merged with
-    these deltas equal the pairs of all lines.
+    these deltas equal the pairs of all lines. Orders of more than ``cell_size``
+    products are paired in cells, so no task holds all pairs of one order.
     """
-    known = earlier.select("order_id", "product_id").distinct()
+    known = earlier.select("order_id", F.col("product_id").alias("second"), F.lit(True).alias("known")).distinct()
     fresh = (
-        new.groupBy("order_id", "product_id").agg(F.max("ordered_at").alias("ordered_at"))
-        .join(known, ["order_id", "product_id"], "left_anti")
+        new.groupBy("order_id", F.col("product_id").alias("first")).agg(F.max("ordered_at").alias("ordered_at"))
+        .join(known.withColumnRenamed("second", "first"), ["order_id", "first"], "left_anti")
     )
+    every = known.unionByName(fresh.select("order_id", F.col("first").alias("second"), F.lit(False).alias("known")))
+    there, back = (F.struct(F.col(a).alias("product_id"), F.col(b).alias("other_id")) for a, b in (("first", "second"), ("second", "first")))
     order_time = fresh.groupBy("order_id").agg(F.max("ordered_at").alias("ordered_at"))
-    cross = fresh.select("order_id", F.col("product_id").alias("x")).join(
-        known.select("order_id", F.col("product_id").alias("y")), "order_id"
-    ).join(order_time, "order_id")
-    both_ways = cross.select("order_id", "ordered_at", F.col("x").alias("product_id"), F.col("y").alias("other_id")).unionByName(
-        cross.select("order_id", "ordered_at", F.col("y").alias("product_id"), F.col("x").alias("other_id"))
-    )
-    within = order_pairs(fresh.select("order_id", "product_id"), order_time).select(
-        "order_id", "ordered_at", "product_id", "other_id"
-    )
-    return both_ways.unionByName(within).groupBy("product_id", "other_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("order_count"), F.max("ordered_at").alias("last_ordered_at")
-    )
+    cells = pairs_in_cells(fresh.select("order_id", "first"), every, cell_size).join(order_time, "order_id")
+    # A new product meets another new one from both sides, but an earlier one only once.
+    return cells.select("ordered_at", F.explode(F.when(F.col("known"), F.array(there, back)).otherwise(F.array(there))).alias("pair")).groupBy(
+        "pair.product_id", "pair.other_id"
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("order_count"), F.max("ordered_at").alias("last_ordered_at"))
 
 
 def late_lines(feed: DataFrame, late_after_seconds: int = 600) -> DataFrame:

@@ -47,57 +47,37 @@ def baskets(lines: DataFrame) -> DataFrame:
     return valid_lines(lines).groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
 
 
-def _only_anchors(df: DataFrame, anchors: DataFrame | None) -> DataFrame:
-    if anchors is None:
-        return df
-    return df.join(anchors.select("product_id"), "product_id", "left_semi")
+def _marked(lines: DataFrame, anchors: DataFrame | None, partners: DataFrame | None) -> DataFrame:
+    """``order_id, first, second``: the product of each line as either end of a
+    pair, null where it is no anchor or no partner. Products are looked up per
+    line, before pairs exist: an order has far fewer lines than pairs."""
+    rows = lines.select("order_id", "product_id")
+    for end, wanted, column in (("first", anchors, "product_id"), ("second", partners, "other_id")):
+        if wanted is None:
+            rows = rows.withColumn(end, F.col("product_id"))
+        else:
+            ids = wanted.select(F.col(column).alias("product_id")).distinct()
+            rows = rows.join(ids.withColumn(end, F.col("product_id")), "product_id", "left")
+    return rows.select("order_id", "first", "second")
 
 
-def _only_partners(df: DataFrame, partners: DataFrame | None) -> DataFrame:
-    if partners is None:
-        return df
-    return df.join(partners.select("other_id"), "other_id", "left_semi")
+def pairs_in_cells(left: DataFrame, right: DataFrame, cell_size: int) -> DataFrame:
+    """Each product of ``left`` (``order_id, first``) with every other product of
+    ``right`` (``order_id, second``) in its order; further columns are kept.
 
+    The products of an order with more than ``2 * cell_size`` rows are dealt into groups. A row is
+    copied for each group of the other side, and the two groups of a cell are joined
+    under a key of their own, so that one huge order is spread over many tasks."""
+    sizes = left.select("order_id").unionByName(right.select("order_id")).groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    large = sizes.where(F.col("n") > 2 * int(cell_size)).select("order_id", F.ceil(F.col("n") / F.lit(2 * int(cell_size))).cast("int").alias("groups"))
 
-def explode_pairs(dated: DataFrame, anchors: DataFrame | None = None) -> DataFrame:
-    """``(order_id, ordered_at, products)`` to one row per ordered pair of
-    distinct products: ``order_id, ordered_at, product_id, other_id``. With
-    ``anchors``, only pairs whose first product is an anchor (filtered
-    between the two explodes)."""
-    first = dated.where(F.size("products") >= 2).select(
-        "order_id", "ordered_at", "products", F.explode("products").alias("product_id")
-    )
-    first = _only_anchors(first, anchors)
-    return first.select("order_id", "ordered_at", "product_id", F.explode("products").alias("other_id")).where(
-        F.col("product_id") != F.col("other_id")
-    )
+    def dealt(rows: DataFrame, product: str, own: str, other: str) -> DataFrame:
+        n = F.coalesce("groups", F.lit(1))
+        placed = rows.join(large, "order_id", "left").withColumn(own, F.pmod(F.xxhash64(product), n).cast("int"))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), n - 1))).drop("groups")
 
-
-def _grid_pairs(rows: DataFrame, cell_size: int, anchors: DataFrame | None = None) -> DataFrame:
-    """Ordered pairs of a few very large orders without gathering any order
-    in one place: each order's products are hashed into g groups
-    (g = ceil(n / cell_size)), and cell (i, j) of the g x g grid pairs the
-    products of group i with those of group j. Each row is copied g times per
-    side, and every (order, i, j) cell is its own join key, so one huge order
-    is spread over g * g tasks."""
-    distinct = rows.select("order_id", "product_id", "ordered_at").distinct()
-    groups = distinct.groupBy("order_id").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(int(cell_size))).cast("int").alias("g")
-    )
-    placed = distinct.join(groups, "order_id").withColumn("cell", F.pmod(F.xxhash64("product_id"), F.col("g")).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("g") - 1))
-    left = _only_anchors(placed, anchors).select(
-        "order_id", "ordered_at", "product_id", F.col("cell").alias("i"), every.alias("j")
-    )
-    right = placed.select(
-        F.col("order_id").alias("r_order_id"), F.col("product_id").alias("other_id"),
-        every.alias("r_i"), F.col("cell").alias("r_j"),
-    )
-    joined = left.join(
-        right,
-        (F.col("order_id") == F.col("r_order_id")) & (F.col("i") == F.col("r_i")) & (F.col("j") == F.col("r_j")),
-    )
-    return joined.where(F.col("product_id") != F.col("other_id")).select("order_id", "ordered_at", "product_id", "other_id")
+    cells = dealt(left, "first", "i", "j").join(dealt(right, "second", "j", "i"), ["order_id", "i", "j"])
+    return cells.where(F.col("first") != F.col("second")).drop("i", "j")
 
 
 def order_pairs(lines: DataFrame, headers: DataFrame | None = None, bulk_basket: int = BULK_BASKET,
@@ -114,16 +94,17 @@ def order_pairs(lines: DataFrame, headers: DataFrame | None = None, bulk_basket:
 
     Orders with more than ``bulk_basket`` lines (a cheap map-side count)
     take the grid path, so no order is ever gathered into one task; the
-    others are gathered into a sorted product set and exploded twice, which
-    is one shuffle of the lines. The set of bulk order ids is joined, not
+    others are gathered into product sets and exploded twice, which is one
+    shuffle of the lines. The set of bulk order ids is joined, not
     broadcast by hand: adaptive execution broadcasts it when it is small.
     """
-    rows = lines.select("order_id", "product_id")
+    rows = _marked(lines, anchors, partners)
     bulk_ids = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_lines")).where(
         F.col("n_lines") > int(bulk_basket)
     ).select("order_id")
+    one_set = anchors is None and partners is None
     ordinary = rows.join(bulk_ids, "order_id", "left_anti").groupBy("order_id").agg(
-        F.array_sort(F.collect_set("product_id")).alias("products")
+        F.collect_set("first").alias("firsts"), *([] if one_set else [F.collect_set("second").alias("seconds")])
     )
     bulk = rows.join(bulk_ids, "order_id", "left_semi")
     if headers is not None:
@@ -133,8 +114,17 @@ def order_pairs(lines: DataFrame, headers: DataFrame | None = None, bulk_basket:
     else:
         ordinary = ordinary.withColumn("ordered_at", F.lit(None).cast("timestamp_ntz"))
         bulk = bulk.withColumn("ordered_at", F.lit(None).cast("timestamp_ntz"))
-    both = explode_pairs(ordinary, anchors).unionByName(_grid_pairs(bulk, bulk_basket, anchors))
-    return _only_partners(both, partners)
+    seconds = "firsts" if one_set else "seconds"
+    exploded = ordinary.where((F.size("firsts") >= 1) & (F.size(seconds) >= (2 if one_set else 1))).select(
+        "order_id", "ordered_at", F.explode("firsts").alias("first"), F.col(seconds).alias("seconds")
+    ).select("order_id", "ordered_at", "first", F.explode("seconds").alias("second")).where(F.col("first") != F.col("second"))
+    celled = pairs_in_cells(
+        bulk.where("first is not null").select("order_id", "ordered_at", "first").distinct(),
+        bulk.where("second is not null").select("order_id", "second").distinct(), bulk_basket,
+    )
+    return exploded.unionByName(celled).select(
+        "order_id", "ordered_at", F.col("first").alias("product_id"), F.col("second").alias("other_id")
+    )
 
 
 def basket_pairs(lines: DataFrame, bulk_basket: int = BULK_BASKET) -> DataFrame:

@@ -119,7 +119,8 @@ def recommend_ungated(pairs: DataFrame | None, catalog: DataFrame, anchors: Data
     stored = stored.withColumn("source", F.lit(SOURCE_PAIR_TABLE))
     if not fallback:
         return stored
-    covered = sellable_pairs(lookup_pairs(pairs, anchors), catalog).select("product_id").distinct()
+    # A product with a sellable stored pair has a first rank.
+    covered = stored.where(F.col("rank") == 1).select("product_id")
     uncovered = anchors.select("product_id").distinct().join(covered, "product_id", "left_anti")
     live = live_recommend(lines, headers, catalog, uncovered, k, live_seed).withColumn("source", F.lit(SOURCE_FALLBACK))
     return stored.unionByName(live)

@@ -7,12 +7,15 @@ a block of whole chunks in one distributed job and stores it as the delta
 ``range-<start>-<end>``. Progress is derived from the committed ranges only,
 so data and progress cannot disagree: an interrupted run leaves no committed
 range and is simply redone, and a finished range is never applied twice.
-When the last chunk is in, the table is folded and pruned once.
+When the last chunk is in, the backfilled ranges are folded and pruned once. The
+pruned snapshot itself records the end, so a stop leaves either both or neither,
+and pairs that capture added meanwhile are not pruned with them.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -20,10 +23,14 @@ from pyspark.sql import functions as F
 
 from copurchase.operators.maintenance import prune_pairs, prune_report
 from copurchase.operators.pairs import build_pairs
-from copurchase.sources.pair_table import PairTable
+from copurchase.sources.pair_table import PairTable, TableState
+from copurchase.sources.shop import empty_pairs
 
 RANGE_BATCH = re.compile(r"^range-(\d+)-(\d+)$")
 
+#: Counts as an applied batch once the backfill has ended.
+END = "backfill-end"
+
 STATE_NOT_STARTED = "not_started"
 STATE_IN_PROGRESS = "in_progress"
 STATE_DONE = "done"
@@ -92,8 +99,8 @@ def backfill(table: PairTable, lines: DataFrame, headers: DataFrame, *, chunk_or
     state = table.state()
     foreign = table.meta("origin") is not None or table.meta("cutover") is None
     if foreign and table.meta("backfill") is None and finished_through(state.applied) == 0 and _has_rows(table):
-        table.set_meta("cutover", str(cutover if cutover is not None else max_order_id(headers)))
-        table.set_meta("backfill_done", "yes")
+        table.set_meta("covered", str(cutover if cutover is not None else max_order_id(headers)))
+        table.upsert(empty_pairs(table.spark), END)
         return status(table)
     pinned = table.meta("cutover")
     if pinned is None:
@@ -123,8 +130,7 @@ def backfill(table: PairTable, lines: DataFrame, headers: DataFrame, *, chunk_or
 
 
 def is_done(table: PairTable) -> bool:
-    """Facts are written once, so the end has a marker of its own beside the start's."""
-    return table.meta("backfill_done") is not None
+    return table.applied(END)
 
 
 def _has_rows(table: PairTable) -> bool:
@@ -132,21 +138,25 @@ def _has_rows(table: PairTable) -> bool:
 
 
 def finish(table: PairTable, max_pairs: int = 50, ranking: str = "affinity") -> None:
-    """Fold every range into one snapshot, pruned when ``max_pairs > 0``, and
-    mark the backfill done. Never prunes between ranges."""
-    if max_pairs > 0:
-        prune_table(table, max_pairs, ranking)
-    table.set_meta("backfill_done", "yes")
+    """End the backfill: with ``max_pairs > 0``, fold the backfilled ranges into one
+    pruned snapshot. Pending batches of other jobs stay as they are."""
+    if max_pairs <= 0:
+        table.upsert(empty_pairs(table.spark), END)
+        return
+    state = table.state()
+    ranges = tuple((batch, path) for batch, path in state.pending if RANGE_BATCH.match(batch))
+    prune_table(table, max_pairs, ranking, replace(state, pending=ranges), frozenset({END}))
 
 
-def prune_table(table: PairTable, max_pairs: int = 50, ranking: str = "affinity") -> dict:
-    """Fold pending deltas, keep each anchor's best ``max_pairs`` rows and
-    write a new snapshot; records and returns the prune totals."""
-    state = table.state()
+def prune_table(table: PairTable, max_pairs: int = 50, ranking: str = "affinity", state: TableState | None = None,
+                marks: frozenset = frozenset()) -> dict:
+    """Fold pending deltas (those of ``state``, default: all), keep each anchor's best
+    ``max_pairs`` rows and write a new snapshot; records and returns the prune totals."""
+    state = state or table.state()
     current = table.read(state).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         totals = prune_report(current, max_pairs).first().asDict()
-        table.write_snapshot(prune_pairs(current, max_pairs, ranking), state)
+        table.write_snapshot(prune_pairs(current, max_pairs, ranking), state, marks=marks)
     finally:
         current.unpersist()
     record = {"rows_before": totals["rows_before"], "rows_after": totals["rows_after"], "max_pairs": int(max_pairs),
@@ -157,7 +167,7 @@ def prune_table(table: PairTable, max_pairs: int = 50, ranking: str = "affinity"
 
 def status(table: PairTable) -> dict:
     """Backfill state of a stored table, from its committed ranges."""
-    pinned = int(table.meta("cutover") or 0)
+    pinned = int(table.meta("cutover") or table.meta("covered") or 0)
     finished = pinned if is_done(table) else finished_through(table.state().applied)
     state, next_id = backfill_state(finished, pinned)
     return {"state": state, "next_order_id": next_id, "max_order_id": pinned, "finished_through": finished}

@@ -12,7 +12,7 @@ from copurchase.sources.audit import write_audit
 SERVED_COLUMNS = REC_COLUMNS + ["grid_row", "grid_col"]
 
 
-def serve_recommendations(pairs: DataFrame, catalog: DataFrame, lines: DataFrame, headers: DataFrame, out_path: str, *,
+def serve_recommendations(pairs: DataFrame | None, catalog: DataFrame, lines: DataFrame, headers: DataFrame, out_path: str, *,
                           anchors: DataFrame | None = None, ranking: str = "Affinity", k: int = 6, min_display: int = 1,
                           columns: int = 3, enabled: bool = True, fallback: bool = True, seed: int = 0,
                           audit_path: str | None = None) -> DataFrame:
@@ -20,7 +20,7 @@ def serve_recommendations(pairs: DataFrame, catalog: DataFrame, lines: DataFrame
     status), fall back to history for empty lists, apply the display gate,
     add grid positions, and write the result sorted by anchor to
     ``out_path`` for a serving store. With ``audit_path``, append one render
-    event per anchor. Stored pairs are only read."""
+    event per anchor. Stored pairs are only read, and not at all when ``enabled`` is off."""
     if anchors is None:
         anchors = catalog.select("product_id").where(F.col("product_id").isNotNull()).distinct()
     ungated = recommend_ungated(pairs, catalog, anchors, lines, headers, ranking=ranking, k=k, enabled=enabled,

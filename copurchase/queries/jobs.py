@@ -279,6 +279,22 @@ SELECT product_id, rank, other_id, order_count, last_ordered_at, image, source,
 FROM recs
 """
 
+
+def serve_recommendations_disabled(spark: SparkSession, folder: str, audit: bool = True) -> DataFrame:
+    """The serving job with the pair table switched off: every catalog product is
+    answered from order history, and stored pairs are not read."""
+    tables = ShopTables(spark, folder)
+    out = work_folder(spark, "serve")
+    return serve_job(None, tables.catalog(), tables.lines(), tables.headers(), f"{out}/recommendations", enabled=False,
+                     audit_path=f"{out}/audit" if audit else None)
+
+
+SERVE_RECOMMENDATIONS_DISABLED_SQL = f"""
+WITH {VALID_LINES_CTE}, {DATED_HEADERS_CTE}, live_anchors AS (SELECT DISTINCT products_id AS product_id FROM products), {LIVE_CTE}
+SELECT *, 'disabled' AS source, CAST((rank - 1) // 3 AS INTEGER) AS grid_row, CAST((rank - 1) % 3 AS INTEGER) AS grid_col
+FROM live
+"""
+
 PRUNE_AFFINITY_SQL = f"""
 WITH {STORED_PAIRS_CTE}
 SELECT product_id, other_id, order_count, last_ordered_at

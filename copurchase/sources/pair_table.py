@@ -16,7 +16,7 @@ immutable pieces, written by ordinary Spark jobs and never deleted:
     Prune, purge, compaction and rebuild write snapshots.
 ``<gen>/meta/``, ``<gen>/reports/<kind>/``, ``<gen>/checkpoints/<name>/``
     small records (cutover, backfill state), job reports as JSON lines, and
-    streaming checkpoints.
+    streaming checkpoints. Jobs may keep other folders of their own beside them.
 
 Reading folds the latest committed snapshot with the committed deltas it has
 not absorbed, by (sum of counts, latest time). Only Hadoop file-system
@@ -223,8 +223,10 @@ class PairTable:
         delta.select(*PAIR_COLUMNS).write.parquet(folder)
         return True
 
-    def write_snapshot(self, table: DataFrame, state: TableState, sort: bool = True) -> str:
+    def write_snapshot(self, table: DataFrame, state: TableState, sort: bool = True, marks: frozenset = frozenset()) -> str:
         """Write ``table`` as the new full table, absorbing what ``state`` saw.
+        ``marks`` are further batch ids that count as applied from then on, so
+        that a job can record its end in the same commit.
 
         Rows are range-partitioned and sorted by anchor so that reads of a
         few anchors skip most files and row groups. Range partitioning
@@ -236,7 +238,7 @@ class PairTable:
         version = len(self._children(snapshots)) + 1
         folder = f"{snapshots}/{version:08d}-{_attempt()}"
         self._fs.mkdirs(self._path(folder))
-        self._write_text(f"{folder}/absorbed", "\n".join(sorted(state.applied)) + "\n")
+        self._write_text(f"{folder}/absorbed", "\n".join(sorted(state.applied | marks)) + "\n")
         out = table.select(*PAIR_COLUMNS)
         if not sort:
             out.write.parquet(f"{folder}/data")
@@ -309,8 +311,17 @@ class PairTable:
         merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
         return merged.withColumn("ts", F.to_timestamp("ts")).orderBy("ts", "kind")
 
+    def folder(self, name: str, generation: str | None = None) -> str:
+        """A folder of its own for a job that keeps something beside the table."""
+        return f"{self._gen(generation)}/{name}"
+
     def checkpoint(self, name: str, generation: str | None = None) -> str:
-        return f"{self._gen(generation)}/checkpoints/{name}"
+        return self.folder(f"checkpoints/{name}", generation)
+
+    def batch(self, batch_id: str) -> DataFrame:
+        """The increments that one batch brought, also when a snapshot has absorbed them."""
+        attempt = self._committed_attempt(self.folder(f"deltas/{batch_id}"))
+        return self.spark.read.schema(PAIRS_SCHEMA).parquet(attempt) if attempt else empty_pairs(self.spark)
 
     def live_bytes(self, state: TableState | None = None) -> int:
         state = state or self.state()

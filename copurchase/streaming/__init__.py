@@ -1,6 +1,6 @@
-"""Structured Streaming capture: keep the stored pair table current from a
-stream of line-added events."""
+"""Structured Streaming capture: keep the stored pair table, and the lists served
+from it, current from a stream of line-added events."""
 
-from copurchase.streaming.capture import capture_stream, maintain_pairs, pair_increment_stream, valid_line_stream
+from copurchase.streaming.capture import apply_lines, maintain_pairs, repair_missed_lines, valid_feed_lines
 
-__all__ = ["capture_stream", "maintain_pairs", "pair_increment_stream", "valid_line_stream"]
+__all__ = ["apply_lines", "maintain_pairs", "repair_missed_lines", "valid_feed_lines"]

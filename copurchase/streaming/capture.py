@@ -1,48 +1,46 @@
 """Capture: line events in, exact pair increments out, applied exactly once.
 
-An order's lines arrive spread over seconds (some days late) and over any
-number of micro-batches, so pairs need state: the stream keeps the distinct
-products seen per order and pairs every new product with them. The plan is
-all built-in streaming operators:
-
-1. valid lines (leading-digit product id, ids of at least 1);
-2. the first line of each (order, product), so neither a redelivered event
-   nor a repeated product adds anything (the audit branch also keeps each
-   line id once, to label every captured line exactly once);
-3. a stream-stream self-join on the order key: a new product meets every
-   product already in the order's state (both directions) and the other new
-   products of the same batch.
-
-Each micro-batch's increments are aggregated by pair and written to the
-stored table as the delta of that batch id (``foreachBatch``). The batch id,
-the query's checkpoint and the table's refusal to apply a batch id twice
-make the whole pipeline exactly-once across restarts and retries.
-
-Without a watermark the state holds every order ever seen, like the shop's
-own order-lines table, and late lines always pair correctly. With a
-watermark (on the order time) state is bounded and lines later than the
-watermark are dropped; such losses are repaired by a rebuild.
+An order's lines arrive spread over seconds (some days late) and over any number of
+micro-batches. A record of the lines seen so far stands beside the stored pair table.
+Each micro-batch (``foreachBatch``)
+
+1. keeps its valid lines (leading-digit product id, ids of at least 1) that the
+   record lacks, each once, and adds them to the record;
+2. pairs the products that are new to their order with each other and with those the
+   order had before (``operators.capture.pair_deltas``, which spreads large orders);
+3. writes the increments to the stored table as the delta of that batch.
+
+All three are written under the name of the batch, and a name is never written twice,
+so a repeated batch finds what is done and adds what is missing. The record also lets
+lines that capture missed be added later (``repair_missed_lines``).
+
+The record keeps every line, like the shop's own order-lines table, and late lines
+always pair correctly. A batch reads it only between its own lowest and highest order
+id. With a watermark (on the order time) it reads recent orders only, and lines later
+than the watermark are dropped; such losses are repaired as missed lines.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from copurchase.functions.keys import id_at_least_one, product_key_id
-from copurchase.operators.capture import RECORDED, SKIPPED
+from copurchase.operators.capture import RECORDED, SKIPPED, pair_deltas
+from copurchase.operators.cleaning import dated_headers, valid_lines
 from copurchase.sources.audit import write_audit
 from copurchase.sources.pair_table import PairTable
+from copurchase.sources.pieces import PIECE, Pieces
 
-EVENT_COLUMNS = ["kind", "order_id", "line_id", "product_id", "other_id", "ordered_at"]
+SEEN_LINES = "order_id long, line_id long, product_id long, ordered_at timestamp_ntz"
 
 
-def valid_line_stream(feed: DataFrame) -> DataFrame:
-    """Valid lines of a conformed feed stream (redeliveries still included):
+def valid_feed_lines(feed: DataFrame) -> DataFrame:
+    """Valid lines of a conformed feed (redeliveries still included):
     ``order_id, line_id, product_id, ordered_at``."""
     product_id = product_key_id("raw_product")
     return (
@@ -51,124 +49,108 @@ def valid_line_stream(feed: DataFrame) -> DataFrame:
     )
 
 
-def _timed(lines: DataFrame, watermark: str | None) -> DataFrame:
-    if not watermark:
-        return lines
-    return lines.withColumn("event_time", F.col("ordered_at").cast("timestamp")).withWatermark("event_time", watermark)
+def seen_lines(table: PairTable, generation: str | None = None) -> Pieces:
+    """The record of captured lines. A piece is named ``<batch>.<time>``: the latest
+    order time up to that batch, in microseconds."""
+    return Pieces(table.spark, table.folder("seen", generation), SEEN_LINES)
 
 
-def _time_key(watermark: str | None) -> list[str]:
-    return ["event_time"] if watermark else []
+def apply_lines(table: PairTable, lines: DataFrame, batch: str, *, audit_path: str | None = None,
+                watermark: str | None = None, generation: str | None = None) -> bool:
+    """Count ``lines`` (``order_id, line_id, product_id, ordered_at``) in the stored table.
 
-
-def first_products(lines: DataFrame, watermark: str | None = None) -> DataFrame:
-    """The first arriving line of each (order, product); redeliveries and
-    repeated products of an order add nothing."""
-    return _timed(lines, watermark).dropDuplicates(["order_id", "product_id", *_time_key(watermark)])
-
-
-def unique_lines(lines: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Each captured line once, whatever the number of deliveries."""
-    return _timed(lines, watermark).dropDuplicates(["line_id", *_time_key(watermark)])
-
-
-def pair_increment_stream(lines: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Pair increments of a valid-line stream: one row ``(order_id,
-    product_id, other_id, ordered_at)`` per new ordered pair of distinct
-    products sharing an order. An order of n distinct products yields
-    n(n - 1) rows in total, however its lines are split over batches.
-
-    Each side of the self-join deduplicates on its own (watermarks are set
-    per side), so state can be evicted on both when a watermark is given;
-    with one, the order time is part of the join key."""
-    left = first_products(lines, watermark)
-    right = first_products(lines, watermark).select(
-        F.col("order_id").alias("r_order_id"), F.col("product_id").alias("other_id"),
-        *([F.col("event_time").alias("r_event_time")] if watermark else []),
-    )
-    condition = (F.col("order_id") == F.col("r_order_id")) & (F.col("product_id") != F.col("other_id"))
-    if watermark:
-        condition = condition & (F.col("event_time") == F.col("r_event_time"))
-    return left.join(right, condition).select("order_id", "product_id", "other_id", "ordered_at")
-
-
-def capture_stream(lines: DataFrame, watermark: str | None = None, audit: bool = False) -> DataFrame:
-    """The capture query's output rows: ``kind = 'pair'`` increments and,
-    when auditing, ``'line'`` (every unique line) and ``'first'`` (the first
-    line of a product in its order) rows for the audit events."""
-    pairs = pair_increment_stream(lines, watermark).select(
-        F.lit("pair").alias("kind"), "order_id", F.lit(None).cast("bigint").alias("line_id"), "product_id", "other_id",
-        "ordered_at",
-    )
-    if not audit:
-        return pairs
-    return pairs.unionByName(_tagged(unique_lines(lines, watermark), "line")).unionByName(
-        _tagged(first_products(lines, watermark), "first")
-    )
-
-
-def _tagged(frame: DataFrame, kind: str) -> DataFrame:
-    return frame.select(
-        F.lit(kind).alias("kind"), "order_id", "line_id", "product_id", F.lit(None).cast("bigint").alias("other_id"),
-        "ordered_at",
-    )
-
-
-def apply_batch(table: PairTable, rows: DataFrame, batch_id: int, name: str, audit_path: str | None = None,
-                generation: str | None = None) -> bool:
-    """Apply one micro-batch: aggregate its increments by pair and add them
-    to the stored table as batch ``<name>-<batch_id>`` (a replayed batch
-    is ignored). With an audit path, add one event per unique line:
-    recorded for the first line of a product in its order, else skipped. The
-    events are committed under the batch's own name, so a replay after a stop
-    between the two writes adds what is missing and repeats nothing."""
+    Lines that the record holds already add nothing, and neither does a further line of
+    a product in its order. Returns whether the increments were new; a repeated ``batch``
+    only adds what an earlier attempt left out. With an audit path, each new line gives
+    one event: recorded for the first line of a product in its order, else skipped.
+    """
     generation = generation or table.bind()
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        deltas = (
-            rows.where(F.col("kind") == "pair")
-            .groupBy("product_id", "other_id")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("order_count"), F.max("ordered_at").alias("last_ordered_at"))
-        )
-        applied = table.upsert(deltas, f"{name}-{batch_id:012d}", generation)
-        if audit_path:
-            unique = rows.where(F.col("kind") == "line")
-            first = rows.where(F.col("kind") == "first").select("line_id", F.lit(True).alias("_first"))
-            events = unique.join(first, "line_id", "left").select(
-                F.when(F.col("_first"), F.lit(RECORDED)).otherwise(F.lit(SKIPPED)).alias("event"),
-                "order_id", "product_id",
-            )
-            write_audit(events, audit_path, f"{name}-{zlib.crc32(table.root.encode()):08x}-{generation}-{batch_id:012d}")
-        return applied
-    finally:
-        rows.unpersist()
-
-
-def maintain_pairs(feed: DataFrame, table: PairTable, *, name: str = "capture", enabled: bool = True,
-                   watermark: str | None = None, audit_path: str | None = None, checkpoint: str | None = None,
-                   available_now: bool = True, processing_time: str | None = None) -> StreamingQuery | None:
+    record = seen_lines(table, generation)
+    names = record.names()
+    mine = [name for name in names if name.rpartition(".")[0] == batch]
+    others = [name for name in names if name not in mine]
+    reached = max((int(name.rpartition(".")[2]) for name in others), default=0)
+    micros = F.unix_micros(F.col("ordered_at").cast("timestamp"))
+    low, high, latest = (record.read(mine) if mine else lines).agg(F.min("order_id"), F.max("order_id"), F.max(micros)).first()
+    earlier = record.read(others).drop(PIECE).where(F.col("order_id").between(low or 0, high or 0))
+    if watermark and reached:
+        recent = micros >= F.lit(reached) - F.unix_micros(F.expr(f"timestamp_micros(0) + interval {watermark}"))
+        lines, earlier = lines.where(recent), earlier.where(recent)
+    if not mine:
+        once = F.min(F.struct("order_id", "product_id", "ordered_at")).alias("line")
+        arrived = lines.groupBy("line_id").agg(once).select("line.order_id", "line_id", "line.product_id", "line.ordered_at")
+        mine = [f"{batch}.{max(reached, latest or 0)}"]
+        record.add(mine[0], arrived.join(earlier.select("order_id", "line_id"), ["order_id", "line_id"], "left_anti").select(arrived.columns))
+    new = record.read(mine).drop(PIECE)
+    known = earlier.join(new.select("order_id"), "order_id", "left_semi")
+    applied = table.upsert(pair_deltas(known, new), batch, generation)
+    if audit_path:
+        first = new.groupBy("order_id", "product_id").agg(F.min("line_id").alias("line_id")).join(
+            known.select("order_id", "product_id"), ["order_id", "product_id"], "left_anti"
+        ).select("line_id", F.lit(RECORDED).alias("event"))
+        events = new.join(first, "line_id", "left").select(F.coalesce("event", F.lit(SKIPPED)).alias("event"), "order_id", "product_id")
+        write_audit(events, audit_path, f"{batch}-{zlib.crc32(table.root.encode()):08x}-{generation}")
+    return applied
+
+
+def maintain_pairs(feed: DataFrame, table: PairTable, *, cutover: int | None = None, name: str = "capture",
+                   enabled: bool = True, watermark: str | None = None, audit_path: str | None = None,
+                   checkpoint: str | None = None, available_now: bool = True, processing_time: str | None = None,
+                   after_batch: Callable[[str], None] | None = None) -> StreamingQuery | None:
     """Start the capture query that keeps ``table`` current from ``feed`` (a
     streaming DataFrame in the ``conform_feed`` shape). Does nothing when
-    disabled; never prunes. When the table has a pinned cutover (see
-    ``PairTable.pin_cutover``), only orders above it are captured, since the
-    backfill counts the rest. The checkpoint defaults to the table's own
-    folder for ``name``, so a restart resumes where it stopped. The query
-    fails with ``Superseded`` when the table is rebuilt; start it again then,
-    with the new cutover and fresh state."""
+    disabled; never prunes.
+
+    Only orders above the table's cutover are captured, since the backfill counts the
+    rest. A table that has none yet needs ``cutover``: the highest order id that
+    history covers (``plans.backfill.max_order_id``), or 0 if everything comes from the
+    feed. It is pinned before the first line is read, and an earlier pin wins, so
+    either side may start first. Imported tables take every line.
+
+    ``after_batch`` is called with the name of each batch once it is applied, also when
+    it is repeated. The checkpoint defaults to the table's own folder for ``name``, so a
+    restart resumes where it stopped. The query fails with ``Superseded`` when the table is
+    rebuilt; start it again then, with the new cutover and a fresh record."""
     if not enabled:
         return None
     generation = table.bind()
-    cutover = table.meta("cutover")
-    if cutover is not None:
-        feed = feed.where(F.col("order_id") > F.lit(int(cutover)))
-    rows = capture_stream(valid_line_stream(feed), watermark, audit=bool(audit_path))
+    if table.meta("cutover") is None and table.meta("origin") is None:
+        if cutover is None:
+            raise ValueError("give the cutover: the highest order id that history covers, or 0")
+        table.pin_cutover(cutover)
+    if (pinned := table.meta("cutover")) is not None:
+        feed = feed.where(F.col("order_id") > F.lit(int(pinned)))
+
+    def apply(lines: DataFrame, number: int) -> None:
+        batch = f"{name}-{number:012d}"
+        apply_lines(table, lines, batch, audit_path=audit_path, watermark=watermark, generation=generation)
+        if after_batch:
+            after_batch(batch)
+
     writer = (
-        rows.writeStream.outputMode("append")
+        valid_feed_lines(feed).writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint or table.checkpoint(name, generation))
-        .foreachBatch(lambda batch, batch_id: apply_batch(table, batch, batch_id, name, audit_path, generation))
+        .foreachBatch(apply)
     )
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.queryName(f"{name}-{generation}-{abs(hash(table.root)) % 10**8}").start()
+
+
+def repair_missed_lines(table: PairTable, feed: DataFrame, lines: DataFrame, headers: DataFrame, *, since: str,
+                        batch: str = "repair") -> bool:
+    """Add the shop's order lines that never reached the feed to the stored table.
+
+    Missed lines are valid, absent from ``feed``, and of orders dated ``since`` (shop
+    time) or later; orders up to the cutover belong to the backfill. They go through the
+    same record as captured lines: a line that was repaired before, or that arrives in
+    the feed later, adds nothing. Each repair needs a ``batch`` name of its own; repeating
+    one only finishes it. Run it while capture is stopped.
+    """
+    dated = dated_headers(headers).where(F.col("ordered_at") >= F.lit(since).cast("timestamp_ntz"))
+    missed = valid_lines(lines).where(F.col("order_id") > int(table.meta("cutover") or 0)).join(
+        feed.select("line_id"), "line_id", "left_anti"
+    ).join(dated, "order_id")
+    return apply_lines(table, missed.select("order_id", "line_id", "product_id", "ordered_at"), batch)

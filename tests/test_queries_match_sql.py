@@ -11,7 +11,7 @@ import pytest
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
-MODULES = ["build", "read", "maintain", "jobs", "logs", "capture", "stream"]
+MODULES = ["build", "read", "maintain", "jobs", "logs", "capture", "stream", "decide"]
 
 
 def _cases():

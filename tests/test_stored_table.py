@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from copurchase.operators import pairs
@@ -169,3 +170,20 @@ def test_backfill_after_capture_counts_history(spark):
     table.upsert(captured.select(F.lit(9001).cast("long").alias(first), F.lit(9002).cast("long").alias(second), *rest), "captured")
     plan.backfill(table, golden.lines(spark), golden.headers(spark), max_pairs=0)
     assert table.read().count() == len(golden.expected_pairs()) + 1
+
+
+@pytest.mark.parametrize("stop", ["write_snapshot", "record"])
+def test_stop_at_the_end_of_a_backfill_leaves_captured_pairs(spark, monkeypatch, stop):
+    """A stop just before or just after the prune; then capture goes on, then the backfill runs again."""
+    table, other = fresh(spark), fresh(spark)
+    history = golden.lines(spark), golden.headers(spark)
+    with monkeypatch.context() as patch:
+        patch.setattr(table, stop, lambda *_, **__: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            plan.backfill(table, *history, max_pairs=1)
+    captured = full(spark)
+    table.upsert(captured, "captured")
+    for _ in range(2):
+        assert plan.backfill(table, *history, max_pairs=1)["state"] == "done"
+    plan.backfill(other, *history, max_pairs=1)
+    assert golden.as_set(table.read()) == golden.as_set(pairs.merge_pairs(other.read(), captured))

@@ -10,13 +10,19 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from copurchase.operators import capture, pairs
+from copurchase.operators.ranking import ranked_sellable
+from copurchase.plans import backfill
 from copurchase.sources.pair_table import PairTable, Superseded
 from copurchase.sources.shop import LINE_FEED_SCHEMA, ShopTables, conform_feed
 from copurchase.streaming import maintain_pairs
-from copurchase.streaming.capture import apply_batch
+from copurchase.streaming.capture import apply_lines, repair_missed_lines
+from copurchase.streaming.publish import ServedLists, maintain_lists
 from tests import golden
 
 
+LINES = "order_id long, line_id long, product_id long, ordered_at timestamp_ntz"
+
+
 def land(feed, folder, part):
     """Write conformed feed rows back in the raw feed shape (one landing file)."""
     raw = feed.select(
@@ -28,7 +34,7 @@ def land(feed, folder, part):
 
 def run(spark, landing, table, **options):
     stream = spark.readStream.schema(LINE_FEED_SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
-    maintain_pairs(conform_feed(stream.parquet(landing)), table, **options).awaitTermination()
+    maintain_pairs(conform_feed(stream.parquet(landing)), table, **{"cutover": 0, **options}).awaitTermination()
 
 
 def test_stream_in_three_batches_equals_batch_build(spark):
@@ -63,11 +69,10 @@ def test_restart_from_checkpoint_and_redelivery(spark):
 def test_replayed_batch_adds_nothing(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     table = PairTable(spark, f"{root}/table")
-    rows = spark.createDataFrame([("pair", 1, None, 10, 20, golden.day(1))],
-                                 "kind string, order_id long, line_id long, product_id long, other_id long, ordered_at timestamp_ntz")
-    assert apply_batch(table, rows, 0, "capture") is True
-    assert apply_batch(table, rows, 0, "capture") is False
-    assert table.read().count() == 1
+    rows = spark.createDataFrame([(1, 1, 10, golden.day(1)), (1, 2, 20, golden.day(1))], LINES)
+    assert apply_lines(table, rows, "capture-0") is True
+    assert apply_lines(table, rows, "capture-0") is False
+    assert golden.as_set(table.read()) == {(10, 20, 1, golden.day(1)), (20, 10, 1, golden.day(1))}
 
 
 def test_disabled_capture_starts_nothing(spark):
@@ -103,8 +108,6 @@ def test_watermark_drops_late_lines_only(spark):
 
 
 def test_capture_after_pinned_cutover_counts_no_order_twice(spark):
-    from copurchase.plans import backfill
-
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     table = PairTable(spark, f"{root}/table")
     assert table.pin_cutover(500) == 500
@@ -123,27 +126,89 @@ def test_feed_may_be_a_folder_of_parts(spark, sf0001, tmp_path):
         assert spark.table(f"feed_{k}").count() == feed.count()
 
 
-LINES = "kind string, order_id long, line_id long, product_id long, other_id long, ordered_at timestamp_ntz"
-
-
 def test_replay_restores_audit_lines_lost_in_a_stop(spark, tmp_path):
     table = PairTable(spark, f"{tmp_path}/table")
-    rows = spark.createDataFrame([("pair", 1, None, 10, 20, golden.day(1)), ("line", 1, 5, 20, None, golden.day(1)),
-                                  ("first", 1, 5, 20, None, golden.day(1))], LINES)
+    rows = spark.createDataFrame([(1, 5, 20, golden.day(1))], LINES)
     # the stop came after the increments and before the audit lines
-    apply_batch(table, rows, 0, "capture")
+    apply_lines(table, rows, "capture-0")
     for _ in range(2):
-        assert apply_batch(table, rows, 0, "capture", f"{tmp_path}/audit") is False
+        assert apply_lines(table, rows, "capture-0", audit_path=f"{tmp_path}/audit") is False
         assert [r.order_id for r in spark.read.json(f"{tmp_path}/audit").collect()] == [1]
 
 
+def test_stop_between_record_and_increments_loses_nothing(spark, tmp_path, monkeypatch):
+    table = PairTable(spark, f"{tmp_path}/table")
+    rows = spark.createDataFrame([(1, 1, 10, golden.day(1)), (1, 2, 20, golden.day(1))], LINES)
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "upsert", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            apply_lines(table, rows, "capture-0")
+    assert apply_lines(table, rows, "capture-0")
+    assert table.read().count() == 2
+
+
 def test_capture_started_before_a_rebuild_cannot_write_after_it(spark, tmp_path):
     table = PairTable(spark, f"{tmp_path}/table")
-    rows = spark.createDataFrame([("pair", 1, None, 10, 20, golden.day(1))], LINES)
+    rows = spark.createDataFrame([(1, 1, 10, golden.day(1)), (1, 2, 20, golden.day(1))], LINES)
     bound = table.bind()
-    assert apply_batch(table, rows, 0, "capture", generation=bound)
+    assert apply_lines(table, rows, "capture-0", generation=bound)
     table.new_generation()
     with pytest.raises(Superseded):
-        apply_batch(table, rows, 1, "capture", generation=bound)
+        apply_lines(table, rows, "capture-1", generation=bound)
     assert table.read().count() == 0
-    assert apply_batch(table, rows, 0, "capture")
+    assert apply_lines(table, rows, "capture-0")
+
+
+def test_capture_may_start_before_the_backfill(spark, tmp_path):
+    """Two orders of history, then a third in the feed: three orders, whoever starts first."""
+    table = PairTable(spark, f"{tmp_path}/table")
+    lines, headers = golden.lines(spark).where("order_id <= 2"), golden.headers(spark).where("order_id <= 2")
+    feed = golden.feed(spark)
+    land(feed.where("order_id <= 2"), f"{tmp_path}/landing", 1)
+    with pytest.raises(ValueError, match="cutover"):
+        run(spark, f"{tmp_path}/landing", table, cutover=None)
+    run(spark, f"{tmp_path}/landing", table, cutover=backfill.max_order_id(headers))
+    backfill.backfill(table, lines, headers, max_pairs=0)
+    land(feed.where("order_id = 501"), f"{tmp_path}/landing", 2)
+    run(spark, f"{tmp_path}/landing", table, cutover=None)
+    assert {(r.other_id, r.order_count) for r in table.read().where("product_id = 10").collect()} == {(20, 2), (30, 2)}
+
+
+def test_published_lists_follow_the_stream(spark, tmp_path):
+    """Lists equal those of the final table at every stop; a list that changes is replaced whole."""
+    table, served = PairTable(spark, f"{tmp_path}/table"), ServedLists(spark, f"{tmp_path}/lists")
+    table.import_table(pairs.build_pairs(golden.lines(spark), golden.headers(spark), 1, 3))
+    stream = spark.readStream.schema(LINE_FEED_SCHEMA).option("recursiveFileLookup", "true")
+    for part, orders in enumerate(("order_id in (4, 5)", "order_id > 5", "order_id = 503")):
+        land(golden.feed(spark).where(orders), f"{tmp_path}/landing", part)
+        feed = conform_feed(stream.parquet(f"{tmp_path}/landing"))
+        maintain_lists(feed, table, golden.catalog(spark), served, k=2).awaitTermination()
+        expected = ranked_sellable(table.read(), golden.catalog(spark), 2)
+        assert sorted(map(tuple, served.read().collect())) == sorted(map(tuple, expected.collect()))
+    assert len(served.pieces.names()) == 4
+    latest = served.pieces.names()[-1]
+    assert not served.pieces.add(latest, served.read())
+
+
+def test_repair_adds_each_missed_line_once(spark, tmp_path):
+    table = PairTable(spark, f"{tmp_path}/table")
+    feed = golden.feed(spark)
+    captured = feed.where("line_id % 3 <> 0")
+    land(captured, f"{tmp_path}/landing", 1)
+    run(spark, f"{tmp_path}/landing", table)
+    for batch in ("repair-1", "repair-1", "repair-2"):
+        repair_missed_lines(table, captured, golden.lines(spark), golden.headers(spark), since="2026-01-01 00:00:00", batch=batch)
+        assert golden.as_set(table.read()) == golden.expected_pairs()
+    # the missed lines reach the feed after all
+    land(feed.where("line_id % 3 = 0"), f"{tmp_path}/landing", 2)
+    run(spark, f"{tmp_path}/landing", table)
+    assert golden.as_set(table.read()) == golden.expected_pairs()
+
+
+@pytest.mark.parametrize("cell_size", [2, 500])
+def test_large_orders_are_paired_in_cells(spark, cell_size):
+    rows = [(order, line, 1 + line % 23, golden.day(order)) for order in (1, 2) for line in range(1, 60 // order)]
+    lines = spark.createDataFrame(rows, LINES)
+    earlier, new = lines.where("product_id < 9"), lines.where("product_id >= 5")
+    merged = pairs.merge_pairs(pairs.build_pairs(earlier, lines.select("order_id", "ordered_at").distinct()), capture.pair_deltas(earlier, new, cell_size))
+    assert golden.as_set(merged) == {(a, b, 2, golden.day(2)) for a in range(1, 24) for b in range(1, 24) if a != b}
