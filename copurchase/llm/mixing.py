@@ -1,6 +1,8 @@
 """Mixing sources to target weights along a low-discrepancy schedule.
 
-The mix is a row of slots of equally many words. Slot k has the point
+The mix is a row of slots of equally many words. Sources of very different targets
+have schedules of their own, with smaller slots for smaller sources, so that each gets
+a few hundred slots at least. Slot k has the point
 ``frac(k * golden ratio)`` in [0, 1); where the point falls among the sources'
 cumulative shares decides the source. Such points fill the interval evenly, so
 every stretch of the schedule is close to the targets, not only the whole. The
@@ -10,6 +12,8 @@ shuffled order, and starts over when the source is used up.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +21,10 @@ from copurchase.llm.storage import stored
 
 WORDS = r"[^\x20\x09-\x0D]+"
 GOLDEN = 0.6180339887498949
-#: Words of a slot: at most this many, fewer where a source's mean share of slots would be under SLOTS.
-SLOT_WORDS, SLOTS = 4_096, 1_000
+#: Words of a slot: at most this many, fewer where a source would have less than SLOTS slots.
+SLOT_WORDS, SLOTS = 4_096, 200
+#: Sources whose targets differ by no more than this factor share a schedule.
+SPREAD = 8
 #: Pieces in which a source's slots and documents are counted, so that none is one task's work.
 SLOT_RUN, PARTS = 100_000, 4_096
 
@@ -89,20 +95,24 @@ def mix(docs: DataFrame, weights: list[float], most: int, seed: int = 0) -> Data
 def keyed_mix(docs: DataFrame, weights: list[float], most: int, seed: int = 0) -> DataFrame:
     """The mix with the ``row_key`` of each row as ``key``, which rows without an id have too."""
     sized = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"), row_key(seed).alias("key")), "sizes")
-    targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most), "targets")
-    n, whole = targets.agg(F.count("*"), F.coalesce(F.sum("source_size"), F.lit(0))).first()
-    words = max(1, min(SLOT_WORDS, whole // (SLOTS * max(1, n))))
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
+    level = F.when(F.col("target") > 0, F.floor(F.log(float(SPREAD), F.greatest("target", F.lit(1.0))))).otherwise(0)
+    fitting = F.floor(F.pow(F.lit(float(SPREAD)), F.col("level")) / SLOTS)
+    targets = stored(targets.withColumn("level", level).withColumn("words", F.greatest(F.lit(1), F.least(F.lit(SLOT_WORDS), fitting)).cast("long")), "targets")
 
     part = F.pmod("key", F.lit(PARTS)).alias("part")
     named = targets.withColumnRenamed("source", "name")
     placed = sized.select("*", part).join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    sums = sized.groupBy("source", part).agg(F.sum("size").alias("words"))
-    sums = sums.join(named, F.col("source").eqNullSafe(F.col("name"))).select("place", "part", (F.sum("words").over(Window.partitionBy("place").orderBy("part")) - F.col("words")).alias("offset"))
+    sums = sized.groupBy("source", part).agg(F.sum("size").alias("total"))
+    sums = sums.join(named, F.col("source").eqNullSafe(F.col("name"))).select("place", "part", (F.sum("total").over(Window.partitionBy("place").orderBy("part")) - F.col("total")).alias("offset"))
     inside = Window.partitionBy("place", "part").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = placed.withColumn("end", F.sum("size").over(inside)).join(sums, ["place", "part"]).withColumn("end", F.col("end") + F.col("offset"))
 
-    blocks = F.ceil(F.col("source_size") / words)
-    slots = schedule(targets, -(-whole // words)).join(targets, "place")
+    words, blocks = F.col("words"), F.ceil(F.col("source_size") / F.col("words"))
+    # One schedule for each level, of which there are as many as the largest target has digits.
+    levels = targets.groupBy("level").agg(F.ceil(F.sum("target") / F.max("words")).alias("slots")).collect()
+    schedules = [schedule(targets.where(F.col("level") == r.level), r.slots) for r in levels] or [schedule(targets, 0)]
+    slots = reduce(DataFrame.union, schedules).join(targets, "place")
     uses = slots.where(F.col("turn") < most * blocks).groupBy("place", (F.col("turn") % blocks).alias("block")).agg(F.count("*").alias("uses"))
     start = F.col("end") - F.col("size")
     pieces = placed.where("size > 0").withColumn("block", F.explode(F.sequence(F.floor(start / words), F.floor((F.col("end") - 1) / words))))

@@ -52,3 +52,12 @@ def test_targets_with_full_sources(spark):
     sizes = {"a": 10, "b": 10_000, "c": 50, "d": 0, None: 7}
     got = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long"), [1, 2, 3], 3).collect()
     assert {r.source: r.target for r in got} == pytest.approx(slow_targets(sizes, [1, 2, 3], 3))
+
+
+def test_small_sources_beside_large_ones(spark):
+    """Every source comes near its target, whatever the size of the others."""
+    words = {"a": 2_000_000, "b": 500, "c": 3_000_000, "d": 1_000, "e": 4_000, "f": 40}
+    rows = [(k, "w " * (words[s] // n), s) for s, n in zip(words, (400, 5, 300, 20, 8, 4)) for k in range(n)]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(8), [1, 2, 3], 3)
+    for r in got.groupBy("source_size", "target").agg({"taken": "sum"}).collect():
+        assert r["sum(taken)"] == pytest.approx(r.target, rel=0.05), r
