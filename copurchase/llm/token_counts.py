@@ -46,7 +46,7 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``n_bytes``, ``n_tokens``, ``over_limit``.
 
     A null text counts as empty (0 tokens). Rows with a repeated ``doc_id``, null
-    included, are told apart by their texts; equal rows stay as many as they were.
+    included, are told apart by 64-bit hashes of their texts; equal rows stay as many as they were.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(tokenizer)
@@ -80,8 +80,8 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "tie", "copies", "n_bytes", "known", "word", "n"]).astype({"doc_id": "Int64"})
 
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash(text).alias("tie"), text.alias("text"))
-    parts = rows.mapInPandas(frequencies, "doc_id long, tie int, copies int, n_bytes long, known long, word binary, n int")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("tie"), text.alias("text"))
+    parts = rows.mapInPandas(frequencies, "doc_id long, tie long, copies int, n_bytes long, known long, word binary, n int")
     joined = parts.join(pieces.where(F.col("n") < least).select("word", "tokens"), "word", "left")
     found = joined.groupBy("doc_id", "tie").agg(
         F.sum("copies").alias("copies"),

@@ -50,6 +50,14 @@ def test_counts_match_whole_texts(docs, rows, monkeypatch):
         assert sorted((-1 if r[0] is None else r[0], *r[1:]) for r in got) == sorted(want)
 
 
+def test_rows_without_an_id_keep_their_own_counts(spark):
+    """Two texts that a 32-bit hash takes for one."""
+    texts = ["w145723", "w227516 alpha beta gamma delta"]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    got = token_counts.token_counts(docs, FILE.read_text(), limit=10).collect()
+    assert sorted((r.n_bytes, r.n_tokens) for r in got) == sorted((len(t), len(i)) for _, t, i in whole([(None, t) for t in texts]))
+
+
 def test_empty_table(spark, no_docs):
     folder = work_folder(spark, "test-records")
     records.write_records(no_docs, FILE.read_text(), folder, end_id=1)
