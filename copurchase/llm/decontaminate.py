@@ -5,7 +5,8 @@ the search is for containment. Items are partitioned by their number of shingles
 The sketch of an item is its smallest shingle hashes, so many for its partition
 that a document holding enough of the item must hold one of them: with containment
 of at least t, at most (1 - t) * n of n shingles are missing. Documents that hold a
-sketched hash are candidates, and the shingles themselves decide.
+sketched hash are candidates, found with hashes alone. Only their texts are read again,
+and the shingles themselves decide.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from copurchase.llm.storage import stored
 
-#: Sketch hashes that are matched with all documents at a time (about 30 bytes each).
+#: Sketch hashes that are matched with all documents at a time (16 bytes each).
 INDEX_ROWS = 500_000
 
 
@@ -60,15 +61,19 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle: int = 5, share: flo
     """
     known = stored(item_sketches(items, shingle, share), "items")
     sizes = {r.length: r.n for r in known.groupBy("length").agg(F.sum(F.size("sketch")).alias("n")).collect()}
+    # Rows with one key are equal or, at worst, checked for each other's items.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("row", F.xxhash64("doc_id", "text"))
     found = []
     for length, total in sorted(sizes.items()) or [(shingle, 1)]:
+        of_length = known.where(F.col("length") == length)
+        hashed = texts.select("row", words(F.col("text")).alias("w")).select("row", F.explode(shingle_hashes(F.col("w"), length)).alias("hash"))
         lots = -(-total // INDEX_ROWS)
+        met = []
         for lot in range(lots):
-            mine = known.where((F.col("length") == length) & (F.pmod(F.xxhash64("item_id"), F.lit(lots)) == lot))
-            index = mine.select("item_id", "parts", F.explode("sketch").alias("hash"))
-            text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), words(F.col("text")).alias("w"))
-            hashed = text.select("doc_id", "w", F.explode(shingle_hashes(F.col("w"), length)).alias("hash"))
-            met = hashed.join(F.broadcast(index), "hash")
-            held = F.size(F.array_intersect(shingles(F.col("w"), length), F.col("parts"))) / F.size("parts")
-            found.append(met.select("doc_id", "item_id", held.alias("containment")).where(F.col("containment") >= share))
+            index = of_length.where(F.pmod(F.xxhash64("item_id"), F.lit(lots)) == lot).select("item_id", F.explode("sketch").alias("hash"))
+            met.append(hashed.join(F.broadcast(index), "hash").select("row", "item_id"))
+        candidates = stored(reduce(DataFrame.union, met).distinct(), "candidates")
+        pairs = texts.join(candidates, "row").select("doc_id", "item_id", words(F.col("text")).alias("w")).join(of_length.select("item_id", "parts"), "item_id")
+        held = F.size(F.array_intersect(shingles(F.col("w"), length), F.col("parts"))) / F.size("parts")
+        found.append(pairs.select("doc_id", "item_id", held.alias("containment")).where(F.col("containment") >= share))
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))

@@ -36,6 +36,14 @@ def test_matches_all_pairs(spark, rows):
     assert len(got) > 20
 
 
+def test_long_item_in_a_long_document(spark):
+    rng = random.Random(4)
+    item, around = sentence(rng, 16_000), [sentence(rng, 100_000) for _ in range(2)]
+    docs = spark.createDataFrame([(1, f"{around[0]} {item} {around[1]}"), (2, around[0])], "doc_id long, text string")
+    got = contaminated(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [tuple(r) for r in got] == [(1, 7, 1.0)]
+
+
 def test_empty_tables(spark, docs, no_docs):
     items = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
     assert contaminated(no_docs, items).count() == 0
