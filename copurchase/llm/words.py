@@ -13,8 +13,8 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words kept by each worker (about 200 bytes apiece).
-REMEMBERED = 1_000_000
+#: Bytes of words and ids that each worker keeps, and what the entry of a word takes besides.
+REMEMBERED, ENTRY = 64 << 20, 180
 #: Letters whose lower case and composition need no context, with at most one mark behind them.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 PROBES = ("Word", "straßen", "ÉTÉ", "año", "a")
@@ -25,6 +25,7 @@ class WordIds(dict):
 
     def __init__(self, definition: str, end_id: int = 0):
         super().__init__()
+        self.held = 0
         self.tokenizer = Tokenizer.from_str(definition)
         self.byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         top = max(end_id, *self.tokenizer.get_vocab(with_added_tokens=True).values())
@@ -46,8 +47,9 @@ class WordIds(dict):
         return [token.id for token in self.tokenizer.model.tokenize(piece)]
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
+        if self.held >= REMEMBERED:
             self.clear()
+            self.held = 0
         text = word.decode()
         plain = PLAIN.fullmatch(text) if self.direct else None
         if plain is None:
@@ -57,6 +59,7 @@ class WordIds(dict):
         else:
             packed = array(self.code, self._letters(core)).tobytes()
         self[word] = packed
+        self.held += ENTRY + len(word) + len(packed)
         return packed
 
     def text_ids(self, text: str) -> bytes:
