@@ -18,26 +18,33 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return quality.judge(docs, model).where("kept").select("row.*")
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` less those in ``ids`` (``doc_id``); documents without an id stay."""
-    return docs.join(stored(ids.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+def keyed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` (a 64-bit hash of id and text), ``text`` and the whole row as ``document``.
 
+    Ids may be missing or shared by different texts, so decisions go by these hashes.
+    """
+    return docs.select(mixing.row_key().alias("doc_id"), "text", F.struct("*").alias("document"))
 
-def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id.
 
-    Of rows that share an id one stays. Rows without an id cannot be named and all stay.
-    """
-    groups = stored(simhash.near_duplicates(docs, shingle=3, distance=2), "groups")
-    rest = without(docs, groups.where("doc_id <> component_id"))
-    if groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        return rest
-    return rest.where("doc_id is not null").dropDuplicates(["doc_id"]).union(rest.where("doc_id is null"))
+def without(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents of keyed ``rows``, less those in ``ids`` (``doc_id``)."""
+    return rows.join(stored(ids.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select("document.*")
+
+
+def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    rows = keyed(docs)
+    groups = stored(simhash.near_duplicates(rows, shingle=3, distance=2), "groups")
+    rest = without(rows, groups.where("doc_id <> component_id"))
+    # Rows with the same id and text have one key and are still all there.
+    repeated = not groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").isEmpty()
+    return rest.dropDuplicates(["doc_id", "text"]) if repeated else rest
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return without(docs, decontaminate.contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    rows = keyed(docs)
+    return without(rows, decontaminate.contaminated(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +52,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     taken = mixing.keyed_mix(docs, queries.MIX_WEIGHTS, queries.MIX_REPEATS)
     copies = taken.where("size > 0").select("key", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0")
     copies = stored(copies, "copies").groupBy("key").agg(F.max("copies").alias("copies"))
-    repeats = docs.withColumn("key", mixing.row_key()).join(copies, "key")
-    return repeats.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    repeats = docs.select(mixing.row_key().alias("key"), F.struct("*").alias("document")).join(copies, "key")
+    return repeats.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def token_records(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
