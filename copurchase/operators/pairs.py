@@ -10,8 +10,8 @@ Plan: valid lines are grouped once by order into a set of distinct products
 (map-side partial aggregation), joined with the order headers on the same
 key, exploded into ordered pairs and aggregated by pair, again with
 map-side partial aggregation. Popular products spread over many pair keys.
-Very large orders never reach a single task: they are paired by a salted
-grid self-join instead (see ``order_pairs``).
+Very large orders never reach a single task: their products are gathered in
+cells of two groups each (see ``order_pairs``).
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from copurchase.operators.cleaning import dated_headers, valid_lines
 
-# Orders with more lines than this are paired on the grid path (their pair
-# output grows with the square of their size); also the grid's cell size.
+# Orders with more lines than this are paired in cells (their pair output
+# grows with the square of their size); also the size of a cell's groups.
 BULK_BASKET = 500
 
 PAIR_COLUMNS = ["product_id", "other_id", "order_count", "last_ordered_at"]
@@ -80,6 +80,30 @@ def pairs_in_cells(left: DataFrame, right: DataFrame, cell_size: int) -> DataFra
     return cells.where(F.col("first") != F.col("second")).drop("i", "j")
 
 
+def _celled(rows: DataFrame, cell_size: int) -> DataFrame:
+    """``order_id, firsts, seconds`` for each cell of the large orders in ``rows``
+    (``order_id, first, second, n_lines``).
+
+    The products of an order are dealt into groups of about ``cell_size``; a cell holds one
+    group of first and one of second products. Cells are gathered by a key of their own, so
+    that one huge order is spread over many tasks."""
+    groups = F.ceil(F.col("n_lines") / F.lit(int(cell_size))).cast("int")
+    group = F.pmod(F.xxhash64(F.coalesce("first", "second")), groups).cast("int")
+    dealt = rows.withColumn("groups", groups).withColumn("own", group).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
+    )
+    sides = F.array(
+        F.struct(F.col("own").alias("i"), F.col("other").alias("j"), "first", F.lit(None).cast("bigint").alias("second")),
+        F.struct(F.col("other").alias("i"), F.col("own").alias("j"), F.lit(None).cast("bigint").alias("first"), "second"),
+    )
+    placed = dealt.select("order_id", F.explode(sides).alias("side")).select(
+        F.struct("order_id", "side.i", "side.j").alias("cell"), "side.first", "side.second"
+    ).where("first is not null or second is not null")
+    return placed.groupBy("cell").agg(F.collect_set("first").alias("firsts"), F.collect_set("second").alias("seconds")).select(
+        "cell.order_id", "firsts", "seconds"
+    )
+
+
 def order_pairs(lines: DataFrame, headers: DataFrame | None = None, bulk_basket: int = BULK_BASKET,
                 anchors: DataFrame | None = None, partners: DataFrame | None = None) -> DataFrame:
     """One row per order and ordered pair of distinct products it holds:
@@ -92,38 +116,29 @@ def order_pairs(lines: DataFrame, headers: DataFrame | None = None, bulk_basket:
     first product is an anchor are produced; with ``partners``
     (``other_id``), only pairs whose second product is one of them.
 
-    Orders with more than ``bulk_basket`` lines (a cheap map-side count)
-    take the grid path, so no order is ever gathered into one task; the
-    others are gathered into product sets and exploded twice, which is one
-    shuffle of the lines. The set of bulk order ids is joined, not
-    broadcast by hand: adaptive execution broadcasts it when it is small.
+    An order is gathered into product sets and exploded twice, which is one
+    shuffle of the lines. Orders with more than ``bulk_basket`` lines (a cheap
+    map-side count) are gathered in cells instead (see ``_celled``), so no such
+    order reaches a single task. The set of their ids is joined, not broadcast
+    by hand: adaptive execution broadcasts it when it is small.
     """
     rows = _marked(lines, anchors, partners)
-    bulk_ids = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_lines")).where(
-        F.col("n_lines") > int(bulk_basket)
-    ).select("order_id")
+    bulk = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_lines")).where(F.col("n_lines") > int(bulk_basket))
     one_set = anchors is None and partners is None
-    ordinary = rows.join(bulk_ids, "order_id", "left_anti").groupBy("order_id").agg(
+    ordinary = rows.join(bulk, "order_id", "left_anti").groupBy("order_id").agg(
         F.collect_set("first").alias("firsts"), *([] if one_set else [F.collect_set("second").alias("seconds")])
+    ).select("order_id", "firsts", F.col("firsts" if one_set else "seconds").alias("seconds"))
+    sets = ordinary.unionByName(_celled(rows.join(bulk, "order_id"), bulk_basket)).where(
+        (F.size("firsts") >= 1) & (F.size("seconds") >= 1)
     )
-    bulk = rows.join(bulk_ids, "order_id", "left_semi")
     if headers is not None:
-        dated = dated_headers(headers)
-        ordinary = ordinary.join(dated, "order_id")
-        bulk = bulk.join(dated, "order_id")
+        sets = sets.join(dated_headers(headers), "order_id")
     else:
-        ordinary = ordinary.withColumn("ordered_at", F.lit(None).cast("timestamp_ntz"))
-        bulk = bulk.withColumn("ordered_at", F.lit(None).cast("timestamp_ntz"))
-    seconds = "firsts" if one_set else "seconds"
-    exploded = ordinary.where((F.size("firsts") >= 1) & (F.size(seconds) >= (2 if one_set else 1))).select(
-        "order_id", "ordered_at", F.explode("firsts").alias("first"), F.col(seconds).alias("seconds")
-    ).select("order_id", "ordered_at", "first", F.explode("seconds").alias("second")).where(F.col("first") != F.col("second"))
-    celled = pairs_in_cells(
-        bulk.where("first is not null").select("order_id", "ordered_at", "first").distinct(),
-        bulk.where("second is not null").select("order_id", "second").distinct(), bulk_basket,
-    )
-    return exploded.unionByName(celled).select(
-        "order_id", "ordered_at", F.col("first").alias("product_id"), F.col("second").alias("other_id")
+        sets = sets.withColumn("ordered_at", F.lit(None).cast("timestamp_ntz"))
+    return (
+        sets.select("order_id", "ordered_at", F.explode("firsts").alias("product_id"), "seconds")
+        .select("order_id", "ordered_at", "product_id", F.explode("seconds").alias("other_id"))
+        .where(F.col("product_id") != F.col("other_id"))
     )
 
 
