@@ -4,7 +4,8 @@ Suffix arrays of shards find the strings. What can repeat is brought together fi
 every string of the given length is assigned to the place in it where a hash is
 least, and equal strings have it at the same place. Neighbouring strings with the same
 place form a run; only runs whose place looks alike somewhere else are sorted, those
-that look alike in one shard. Where too many look alike (a passage that very many
+that look alike in one shard, and of them only the parts whose strings share most of
+their bytes with others. Where too many look alike (a passage that very many
 documents share), runs are halved and compared by longer parts, until they are few or
 single strings.
 """
@@ -29,6 +30,8 @@ MARK = 32
 CROWD, SHARD = 400, 1 << 20
 #: Texts whose runs a task holds at once.
 LOT = 256
+#: Parts in which the strings of a run are looked at before they are sorted.
+PARTS = 8
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 RUN = "text_id binary, first int, last int, place int"
 
@@ -58,6 +61,34 @@ def runs(text: bytes, length: int) -> np.ndarray:
     return np.column_stack((first, np.concatenate((first[1:] - 1, [n - 1])), place[first]))
 
 
+def part_marks(text: bytes, first: int, last: int, place: int, length: int) -> list[int]:
+    """For each part of a run a hash of what all strings of the part share.
+
+    Strings belong to a part by their distance from the place, so equal strings are in
+    parts with one hash.
+    """
+    width, marks = -(-length // PARTS), []
+    for part in range((place - last) // width, (place - first) // width + 1):
+        shared = text[place - part * width : place - (part + 1) * width + 1 + length]
+        marks.append(int.from_bytes(hashlib.blake2b(shared + b"%d" % part, digest_size=8).digest(), "little", signed=True))
+    return marks
+
+
+def narrowed(runs: DataFrame, length: int) -> DataFrame:
+    """``runs`` from the first to the last part that has its ``parts`` hash in common with another.
+
+    Runs are told apart by 64 bits; where two collide, both keep the parts of either.
+    """
+    width, run = -(-length // PARTS), F.xxhash64("text_id", "first").alias("run")
+    parts = runs.select(run, F.expr(f"(place - last) div {width}").alias("from"), F.posexplode("parts").alias("k", "part")).select("run", "part", (F.col("from") + F.col("k")).alias("k"))
+    again = parts.groupBy("part").count().where("count > 1").select("part")
+    ends = parts.join(again, "part", "left_semi").groupBy("run").agg(F.min("k").alias("near"), F.max("k").alias("far"))
+    met = runs.withColumn("run", run).join(ends, "run")
+    met = met.withColumn("from", F.greatest("first", F.expr(f"place - (far + 1) * {width} + 1").cast("int"))).withColumn("to", F.least("last", F.expr(f"place - near * {width}").cast("int")))
+    data = F.expr(f"substring(data, from - first + 1, to - from + {length})")
+    return met.where(F.col("from") <= F.col("to")).select("text_id", F.col("from").alias("first"), F.col("to").alias("last"), "place", "key", data.alias("data"))
+
+
 def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Spans in order, those that touch or overlap as one."""
     out: list[tuple[int, int]] = []
@@ -128,14 +159,15 @@ def remove_repeats(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for k in range(0, len(batch), LOT):
                 rows = [
-                    (row.text_id, r["first"], r["last"], r["place"], r["mark"], row.text[r["first"] : r["last"] + length])
+                    (row.text_id, r["first"], r["last"], r["place"], r["mark"], part_marks(row.text, r["first"], r["last"], r["place"], length), row.text[r["first"] : r["last"] + length])
                     for row in batch[k : k + LOT].itertuples()
                     for r in row.runs
                 ]
-                yield pd.DataFrame(rows, columns=["text_id", "first", "last", "place", "key", "data"])
+                yield pd.DataFrame(rows, columns=["text_id", "first", "last", "place", "key", "parts", "data"])
 
     by_text = wanted.where("compared").groupBy("text_id").agg(F.collect_list(F.struct("first", "last", "place", "mark")).alias("runs"))
-    open_ = stored(texts.select("text_id", "text").join(by_text, "text_id").mapInPandas(cut, f"{RUN}, key binary, data binary"), "compared")
+    alike = stored(texts.select("text_id", "text").join(by_text, "text_id").mapInPandas(cut, f"{RUN}, key binary, parts array<long>, data binary"), "alike")
+    open_ = stored(narrowed(alike, length), "compared")
 
     # Halve runs that look like too many others: in a half, all strings share a longer part.
     # Groups that are small enough stay where they lie; only the halves are written anew.
