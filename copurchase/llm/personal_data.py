@@ -2,10 +2,10 @@
 
 Emails, network addresses, card and phone numbers follow fixed patterns. Other codes
 (keys, passwords, numbers of accounts) have no fixed form: labelers vote on each
-candidate by its shape, by known words before it and by its context. Expectation
-maximisation finds how reliable the labelers are from how often they agree, and its
-verdicts train the classifier that decides on spans. Where a known word precedes a
-code that is assigned or has a known shape, that is enough.
+candidate by its shape, by known beginnings of keys, by known words before it and by
+its context. Expectation maximisation finds how reliable the labelers are for each
+origin of codes from how often they agree, and its verdicts train the classifier that
+decides on spans.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -41,8 +42,26 @@ ANNOUNCED = re.compile(
     WORDS + rf"\W{{1,5}}(?<![+/-])(?!{DATE})((?:{GROUPED})(?![A-Za-z0-9_+/=-])|(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{{6,}}+(?:={{1,2}}(?![A-Za-z0-9]))?)"
 )
 SHAPE = re.compile(rf"[0-9a-f]{{16,}}|[0-9A-F]{{16,}}|[0-9]{{12,19}}|[A-Z]{{2}}[0-9]{{2}}[A-Z0-9]{{10,}}|{GROUPED}")
+#: Keys that begin as their issuers have them begin, in the order of the alphabet.
+ISSUED = re.compile(
+    r"AIza[A-Za-z0-9_-]{35}|A(?:KI|SI)A[A-Z0-9]{16}|gh[oprsu]_[A-Za-z0-9]{36}|glpat-[A-Za-z0-9_-]{20}|npm_[A-Za-z0-9]{36}|[rs]k_live_[A-Za-z0-9]{16,}|xox[abprs]-[A-Za-z0-9-]{10,}"
+)
 ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
-VOTERS = 4
+#: How often labelers are expected to vote for codes of each origin. The last origin is everything that is not personal.
+EXPECTED = np.array(
+    [
+        # shape, issued, named, assigned, varied
+        [0.80, 0.01, 0.95, 0.80, 0.50],  # announced by a word
+        [0.10, 0.99, 0.30, 0.30, 0.50],  # issued keys
+        [0.30, 0.001, 0.15, 0.20, 0.50],  # plain codes
+    ]
+)
+#: What the expected rates weigh, in candidates, and for each candidate of an origin. Without the latter an origin that a
+#: corpus lacks would take on the codes of another.
+TRUST, HOLD = 5, 4
+VOTERS = EXPECTED.shape[1]
+#: All rows of marks there can be: the votes, and the two plain features from 0 to 4.
+POSSIBLE = np.array(list(product(*[(0, 1)] * VOTERS, range(5), range(5))), float)
 
 
 def luhn(digits: str) -> bool:
@@ -81,6 +100,7 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[i
         digits = sum(c in "0123456789" for c in code)
         votes = (
             SHAPE.fullmatch(code) is not None,
+            ISSUED.fullmatch(code) is not None,
             ANNOUNCING.search(before) is not None,
             ASSIGNED.search(before) is not None,
             len(set(code)) >= 8 and 4 * digits >= len(code),
@@ -88,31 +108,30 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[i
         yield start, end, (*map(int, votes), min(len(code) // 12, 4), 4 * digits // len(code))
 
 
-def certain(marks: tuple[int, ...]) -> bool:
-    """Whether a known word precedes the code, and it is assigned or has a known shape."""
-    shape, named, assigned = marks[:3]
-    return bool(named and (assigned or shape))
-
-
 def reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The probability that each row of votes marks a real code, by expectation maximisation.
 
-    Starts from the share of votes in favour. Every labeler has one rate of votes for
-    real codes and one for others; both are smoothed, so few rows give cautious rates.
+    Labelers agree on codes of one origin and not across origins, so each origin has its own
+    rates of votes. They start as EXPECTED, which also steadies them where there are few rows.
+    All origins are held to be equally likely, or else many plain codes would drown rare kinds.
     """
-    real = 0.1 + 0.8 * votes.mean(axis=1)
+    rates = EXPECTED
     for _ in range(100):
-        rates = []
-        for weight, prior in ((real * counts, 1.6), ((1 - real) * counts, 0.4)):
-            rates.append((weight @ votes + prior) / (weight.sum() + 2))
-        share = ((real * counts).sum() + 1) / (counts.sum() + 2)
-        odds = np.log(share / (1 - share)) + votes @ np.log(rates[0] / rates[1]) + (1 - votes) @ np.log((1 - rates[0]) / (1 - rates[1]))
-        real = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-    return real
+        odds = votes @ np.log(rates).T + (1 - votes) @ np.log(1 - rates).T
+        origin = np.exp(odds - odds.max(axis=1, keepdims=True))
+        origin /= origin.sum(axis=1, keepdims=True)
+        seen = origin * counts[:, None]
+        size = seen.sum(axis=0)[:, None]
+        steady = TRUST + HOLD * size
+        rates = (seen.T @ votes + steady * EXPECTED) / (size + steady)
+    return 1 - origin[:, -1]
 
 
 def train_classifier(docs: DataFrame) -> np.ndarray:
-    """Weights of the span classifier, from the votes in all texts of ``docs``."""
+    """Weights of the span classifier, from the votes in all texts of ``docs``.
+
+    Marks that no text has weigh little, but enough for a sound verdict on new texts.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = Counter(marks for batch in batches for text in batch["text"] for _, _, marks in candidates(text, base_spans(text)))
@@ -122,9 +141,9 @@ def train_classifier(docs: DataFrame) -> np.ndarray:
     # There are at most 2 ** VOTERS * 25 different rows of marks, however many texts.
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     rows = texts.mapInPandas(count, "marks array<int>, n long").groupBy("marks").agg(F.sum("n").alias("n")).orderBy("marks").collect()
-    marks = np.array([r.marks for r in rows], float).reshape(-1, VOTERS + 2)
-    counts = np.array([r.n for r in rows], float)
-    return fit(marks, reliabilities(marks[:, :VOTERS], counts), counts) if len(rows) else np.zeros(VOTERS + 3)
+    marks = np.concatenate((POSSIBLE, np.array([r.marks for r in rows], float).reshape(-1, VOTERS + 2)))
+    counts = np.array([0] * len(POSSIBLE) + [r.n for r in rows], float)
+    return fit(marks, reliabilities(marks[:, :VOTERS], counts), 0.02 + np.log1p(counts), ridge=0.01)
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -142,7 +161,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 base = base_spans(text)
-                more = [(start, end, len(KINDS)) for start, end, marks in candidates(text, base) if certain(marks) or np.dot((*marks, 1), sent.value) > 0]
+                more = [(start, end, len(KINDS)) for start, end, marks in candidates(text, base) if np.dot((*marks, 1), sent.value) > 0]
                 kinds = Counter(kind for _, _, kind in base)
                 rows.append((doc_id, *(kinds[k] for k in range(4)), hashlib.sha256(join(base).encode()).hexdigest(), join(sorted(base + more, key=lambda s: (s[0], s[2])))))
             yield pd.DataFrame(rows, columns=["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"]).astype({"doc_id": "Int64"})

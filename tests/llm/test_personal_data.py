@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
+
 from copurchase.llm import personal_data as pd_
 
 PLAIN = {
@@ -51,6 +53,29 @@ def test_classifier_finds_keys_and_leaves_words(spark):
     assert not any(got[k] for k in range(50, 100))
 
 
+def test_issued_keys_are_found_without_announcement(spark):
+    rng = random.Random(3)
+    key = lambda: "AKIA" + "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567") for _ in range(16))
+    texts = [(k, f"some words {key()} and more") for k in range(5)]
+    texts += [(k, f"see part-{k}-of-the-guide and number 48087612{k:08d}") for k in range(100, 400)]
+    got = {r.doc_id: r.spans for r in pd_.personal_data(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert all(got[k] == "code:11:31" for k in range(5))
+    assert not any("code" in got[k] for k in range(100, 400))
+
+
+def test_reliabilities_are_learnt_from_agreement():
+    """Votes drawn with rates that differ from the expected ones; nobody tells which codes are real."""
+    rng = np.random.default_rng(4)
+    real = rng.random(20_000) < 0.2
+    rates = np.where(real[:, None], [0.6, 0.02, 0.9, 0.95, 0.9], [0.1, 0.001, 0.05, 0.3, 0.2])
+    votes, counts = np.unique((rng.random(rates.shape) < rates).astype(float), axis=0, return_counts=True)
+    # The best possible verdict knows the rates.
+    chance = lambda p: np.prod(np.where(votes == 1, p, 1 - np.array(p)), axis=1)
+    best = chance([0.6, 0.02, 0.9, 0.95, 0.9]) > chance([0.1, 0.001, 0.05, 0.3, 0.2])
+    got = pd_.reliabilities(votes, counts.astype(float)) > 0.5
+    assert counts[got != best].sum() < 0.05 * counts.sum()
+
+
 def test_announced_codes_are_found_in_every_form(spark):
     codes = {"ssn: ": "078-05-1120", "passport: ": "C01X00T47", "password: ": "hunter2x9", "password=": "2cdcffe816364e0a66", "IBAN ": "GB82 WEST 1234 5698 7654 32", "db_password = '": "s3cretword"}
     texts = [(k, f"é some {before}{code} and more") for k, (before, code) in enumerate(codes.items())]
