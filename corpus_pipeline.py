@@ -52,7 +52,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     taken = mixing.keyed_mix(docs, queries.MIX_WEIGHTS, queries.MIX_REPEATS)
     copies = taken.where("size > 0").select("key", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0")
     copies = stored(copies, "copies").groupBy("key").agg(F.max("copies").alias("copies"))
-    repeats = docs.select(mixing.row_key().alias("key"), F.struct("*").alias("document")).join(copies, "key")
+    # The list of copies grows with the documents, so it is not broadcast. It is held in memory by parts, and texts are not sorted.
+    repeats = docs.select(mixing.row_key().alias("key"), F.struct("*").alias("document")).join(copies.hint("shuffle_hash"), "key")
     return repeats.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
 
 

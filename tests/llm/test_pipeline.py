@@ -59,6 +59,14 @@ def test_mix_takes_documents_without_an_id(spark, tmp_path):
     assert {r.text for r in got.collect()} == {r[1] for r in made}
 
 
+def test_small_mixes_are_not_broadcast(spark, tmp_path):
+    """The list of copies grows with the documents, so a small one goes the way of a large one."""
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(k, sentence(rng, 100), "en", f"s{k % 2}", None, "x", 1, "y") for k in range(40)], SCHEMA)
+    plan = corpus_pipeline.mixed_documents(spark, docs, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_empty_tables(spark, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
