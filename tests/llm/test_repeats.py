@@ -37,6 +37,26 @@ def test_matches_table_of_strings(spark, rows, monkeypatch, length, crowd):
     assert sorted(map(str, (tuple(r)[:5] for r in got))) == sorted(map(str, want))
 
 
+def test_common_passage_is_not_cut_up_in_every_text(spark, monkeypatch):
+    written, keep = {}, repeats.stored
+
+    def stored(frame, name):
+        table = keep(frame, name)
+        written[name] = max(written.get(name, 0), table.count())
+        return table
+
+    monkeypatch.setattr(repeats, "CROWD", 10)
+    monkeypatch.setattr(repeats, "stored", stored)
+    rng = random.Random(8)
+    passage = sentence(rng, 60)
+    texts = [f"{sentence(rng, 40)} {passage} {sentence(rng, 40)}" for _ in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = repeats.remove_repeats(docs, 200).orderBy("doc_id").collect()
+    assert [tuple(r)[1:5] for r in got] == list(slow(texts, 200))
+    # A few pieces for each text, not one for each string that the texts share.
+    assert max(n for name, n in written.items() if name != "runs") < 20 * len(texts), written
+
+
 def test_suffix_arrays():
     rng = random.Random(3)
     for _ in range(300):
